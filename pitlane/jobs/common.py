@@ -27,14 +27,26 @@ class Current:
     constructors: DataFrame
 
 
-def current(spark: SparkSession, tables_dir: str) -> Current:
+# The delivered fields the marts read; everything else stays unread in the Parquet files.
+MART_FIELDS = {
+    "results": ["constructorId", "grid", "position", "points", "fastestLap", "time"],
+    "races": ["year", "name", "date", "time", "circuitId"],
+    "circuits": ["location"],
+    "drivers": ["name", "number", "nationality"],
+    "constructors": ["name"],
+}
+
+
+def current(spark: SparkSession, tables_dir: str, fields: dict[str, list[str]] | None = None) -> Current:
+    """Current mart inputs; ``fields`` prunes each dataset (None reads every column)."""
     land = Landing(spark, tables_dir)
+    want = MART_FIELDS if fields is None else fields
     return Current(
-        results=shaping.processed_view(ds.RESULTS, land.current_results()),
-        races=shaping.processed_view(ds.RACES, land.current("races")),
-        circuits=shaping.processed_view(ds.CIRCUITS, land.current("circuits")),
-        drivers=shaping.processed_view(ds.DRIVERS, land.current("drivers")),
-        constructors=shaping.processed_view(ds.CONSTRUCTORS, land.current("constructors")),
+        results=shaping.processed_view(ds.RESULTS, land.current_results(want.get("results"))),
+        races=shaping.processed_view(ds.RACES, land.current("races", want.get("races"))),
+        circuits=shaping.processed_view(ds.CIRCUITS, land.current("circuits", want.get("circuits"))),
+        drivers=shaping.processed_view(ds.DRIVERS, land.current("drivers", want.get("drivers"))),
+        constructors=shaping.processed_view(ds.CONSTRUCTORS, land.current("constructors", want.get("constructors"))),
     )
 
 

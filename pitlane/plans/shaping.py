@@ -56,8 +56,21 @@ def shape(
 
 
 def processed_view(dataset: Dataset, current: DataFrame) -> DataFrame:
-    """Current delivered rows under processed names, keeping their file_date, without load audit columns."""
-    return current.select(*processed_columns(dataset), F.col("file_date").cast("string").alias("file_date"))
+    """Current delivered rows under processed names, keeping their file_date, without load audit columns.
+
+    Only the processed columns whose delivered fields are present are built, so
+    a pruned input stays pruned.
+    """
+    present = set(current.columns)
+    needs = {"race_timestamp": {"date", "time"}, "name": {"name"}}
+    cols = []
+    for src, name in dataset.columns:
+        if src is None:
+            if needs.get(name, set()) <= present:
+                cols.append(derived_column(dataset, name).alias(name))
+        elif src in present:
+            cols.append(F.col(src).alias(name))
+    return current.select(*cols, F.col("file_date").cast("string").alias("file_date"))
 
 
 def with_race_range(df: DataFrame, width: int = RACE_RANGE_WIDTH) -> DataFrame:

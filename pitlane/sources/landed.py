@@ -7,6 +7,8 @@ filtered scan that Spark prunes at the Parquet reader.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pitlane.operators import snapshots
@@ -39,18 +41,30 @@ class Landing:
         df = self.table(name)
         return df.filter(df.file_date == file_date)
 
-    def current(self, name: str) -> DataFrame:
+    def columns(self, name: str, columns: Sequence[str] | None, required: Sequence[str]) -> DataFrame:
+        """A dataset pruned to the columns a question needs, before any row is packed or shuffled."""
+        df = self.table(name)
+        if columns is None:
+            return df
+        wanted = list(dict.fromkeys([*required, *columns]))
+        return df.select(*wanted)
+
+    def current(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
         """Current dimension rows: per id, the row of the latest delivery."""
-        return snapshots.latest_per_key(self.table(name), [DIMENSION_KEYS[name]])
+        key = DIMENSION_KEYS[name]
+        return snapshots.latest_per_key(self.columns(name, columns, [key, "file_date"]), [key])
 
-    def current_results(self) -> DataFrame:
-        return snapshots.current_results(self.table("results"))
+    def current_results(self, columns: Sequence[str] | None = None) -> DataFrame:
+        need = ["resultId", "raceId", "driverId", "file_date"]
+        return snapshots.current_results(self.columns("results", columns, need))
 
-    def current_laps(self) -> DataFrame:
-        return snapshots.current_laps(self.table("lap_times"))
+    def current_laps(self, columns: Sequence[str] | None = None) -> DataFrame:
+        need = ["raceId", "driverId", "lap", "file_date"]
+        return snapshots.current_laps(self.columns("lap_times", columns, need))
 
-    def current_stops(self) -> DataFrame:
-        return snapshots.current_stops(self.table("pit_stops"))
+    def current_stops(self, columns: Sequence[str] | None = None) -> DataFrame:
+        need = ["raceId", "driverId", "stop", "file_date"]
+        return snapshots.current_stops(self.columns("pit_stops", columns, need))
 
     def file_dates(self, name: str) -> list[str]:
         """The delivery dates present in a dataset, oldest first (a handful of values)."""
