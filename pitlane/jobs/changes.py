@@ -11,6 +11,7 @@ from pitlane import context
 from pitlane import datasets as ds
 from pitlane.datasets import RACE_RANGE_COLUMN
 from pitlane.functions import columns as fx
+from pitlane.jobs.common import PROCESSED_RESULTS_ROWS_SQL
 from pitlane.operators import merge as mg
 from pitlane.plans import ingest
 from pitlane.sources.landed import Landing
@@ -113,3 +114,22 @@ SELECT resultId, raceId, driverId, constructorId, number, grid, COALESCE(positio
        fastestLapSpeed, statusId, file_date
 FROM results WHERE milliseconds IS NOT NULL
 """
+
+# Rows without the load-time column (ingestion_date), for checking the jobs above.
+RESCORE_POINTS_FROM_POSITION_ROWS_SQL = PROCESSED_RESULTS_ROWS_SQL + """
+SELECT result_id, race_id, driver_id, constructor_id, number, grid, position, position_text, position_order,
+       CASE WHEN position <= 10 THEN CAST(11 - position AS FLOAT) ELSE points END AS points,
+       laps, time, milliseconds, fastest_lap, rank, fastest_lap_time, fastest_lap_speed, data_source, file_date
+FROM processed
+"""
+
+DELETE_RESULTS_OUTSIDE_TOP_TEN_ROWS_SQL = PROCESSED_RESULTS_ROWS_SQL + """
+SELECT * FROM processed WHERE position IS NULL OR position <= 10
+"""
+
+# Values after the three audited merges, and whether updated_date is NULL.
+UPSERT_WITH_AUDIT_DATES_VALUES_SQL = """
+SELECT driverId AS driver_id, dob, name.forename AS forename, name.surname AS surname,
+       COUNT(*) OVER (PARTITION BY driverId) = 1 AS never_updated
+FROM drivers QUALIFY row_number() OVER (PARTITION BY driverId ORDER BY file_date DESC) = 1
+"""

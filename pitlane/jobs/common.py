@@ -100,3 +100,25 @@ scored AS (
   JOIN cur_races ra ON r.raceId = ra.raceId
   WHERE r.position BETWEEN 1 AND 10
 )"""
+
+# Processed results after every delivery, without the load-time column.
+PROCESSED_RESULTS_FIELDS_SQL = """
+  resultId AS result_id, raceId AS race_id, driverId AS driver_id, constructorId AS constructor_id, number,
+  grid, position, positionText AS position_text, positionOrder AS position_order, points, laps, time,
+  milliseconds, fastestLap AS fastest_lap, rank, fastestLapTime AS fastest_lap_time,
+  fastestLapSpeed AS fastest_lap_speed, '' AS data_source, file_date"""
+
+PROCESSED_RESULTS_ROWS_SQL = """WITH
+dedup AS (
+  SELECT * FROM results
+  QUALIFY row_number() OVER (PARTITION BY file_date, raceId, driverId ORDER BY resultId) = 1
+),
+cur AS (
+  SELECT * FROM dedup QUALIFY row_number() OVER (PARTITION BY resultId, raceId ORDER BY file_date DESC) = 1
+),
+processed AS (SELECT""" + PROCESSED_RESULTS_FIELDS_SQL + """ FROM cur)"""
+
+PROCESSED_RACES_FIELDS_SQL = """
+  raceId AS race_id, year AS race_year, round, circuitId AS circuit_id, name,
+  try_strptime(CAST(date AS VARCHAR) || ' ' || time, '%Y-%m-%d %H:%M:%S') AS race_timestamp,
+  '' AS data_source, file_date"""

@@ -247,3 +247,6 @@ FROM race_results WHERE race_year IN (2019, 2020) GROUP BY race_year, driver_nam
 ROWS_PER_SEASON_SQL = RACE_RESULTS_ROWS_SQL + """
 SELECT race_year, COUNT(*) AS rows FROM race_results GROUP BY race_year
 """
+
+# Rows without the run-time column (created_date), for checking race_results.
+RACE_RESULTS_ROWS_ONLY_SQL = RACE_RESULTS_ROWS_SQL + "\nSELECT * FROM race_results"
