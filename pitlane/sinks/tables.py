@@ -132,46 +132,69 @@ def write_replace_schema(df: DataFrame, path: str, by: Sequence[str] = ()) -> No
 
 def merge_into_table(
     df: DataFrame, name: str, keys: Sequence[str], by: str | None = None, path: str | None = None,
-    null_safe: bool = False,
+    update: dict | None = None, insert: dict | None = None, schema: str | None = None,
 ) -> DataFrame:
-    """Create the table from ``df``, or upsert ``df`` into it.
+    """Create the table from ``df``, or merge ``df`` into it.
+
+    Without assignments every source column is taken (upsert); with them,
+    ``update`` and ``insert`` map target columns to expressions as in
+    :func:`pitlane.operators.merge.merge`. Only the partitions the new rows
+    fall into are read, merged and rewritten; every other partition keeps its
+    files. This is correct because the key determines the partition in every
+    table merged this way. The merged partitions are staged in a fresh folder
+    first, because a table cannot be overwritten from a plan that reads it.
+    A missing table is created from ``df``, or empty with ``schema`` when the
+    target's columns differ from the source's. One writer at a time.
+    """
+    spark = df.sparkSession
+    if not table_exists(spark, name):
+        if schema is None:
+            return save_table(df, name, partition_by=[by] if by else [], path=path, keys=keys)
+        save_table(spark.createDataFrame([], schema), name, partition_by=[by] if by else [], path=path)
+    current = _touched(spark.table(name), df, by)
+    if update is None and insert is None:
+        merged = mg.upsert_all(current, df.select(*current.columns), keys)
+    else:
+        merged = mg.merge(current, df, [(k, k) for k in keys], update=update, insert=insert)
+    return _replace_partitions(spark, merged, name, by, path, keys)
+
+
+def replace_key_groups(df: DataFrame, name: str, keys: Sequence[str], by: str | None = None,
+                       path: str | None = None) -> DataFrame:
+    """Store ``df`` so that, per key, its rows replace all stored rows; a NULL key part matches NULL.
 
-    Only the partitions the new rows fall into are read, merged and
-    rewritten; every other partition keeps its files. This is correct because
-    the key determines the partition in every table merged this way. The
-    merged partitions are staged in a fresh folder first, because a table
-    cannot be overwritten from a plan that reads it. One writer at a time.
+    Used for marts keyed by names: namesakes of one race are several rows of
+    one key, and all of them come from the latest load that produced the key.
     """
     spark = df.sparkSession
     if not table_exists(spark, name):
         return save_table(df, name, partition_by=[by] if by else [], path=path, keys=keys)
-    current = spark.table(name)
-    if by is not None:
-        touched = [r[0] for r in df.select(by).distinct().collect()]
-        current = current.filter(F.col(by).isin(touched))
-    key_spec = [(k, k) for k in keys]
-    if null_safe:
-        merged = _null_safe_upsert(current, df.select(*current.columns), keys)
-    else:
-        merged = mg.upsert_all(current, df.select(*current.columns), key_spec)
+    current = _touched(spark.table(name), df, by)
+    incoming = df.select(*current.columns)
+    cond = None
+    for k in keys:
+        c = current[k].eqNullSafe(incoming[k])
+        cond = c if cond is None else cond & c
+    kept = current.join(incoming.select(*keys).distinct(), cond, "left_anti")
+    return _replace_partitions(spark, kept.unionByName(incoming), name, by, path, keys)
+
+
+def _touched(current: DataFrame, df: DataFrame, by: str | None) -> DataFrame:
+    """The stored rows of the partitions the new rows fall into (a short list of partition values)."""
+    if by is None:
+        return current
+    touched = [r[0] for r in df.select(by).distinct().collect()]
+    return current.filter(F.col(by).isin(touched))
+
+
+def _replace_partitions(spark: SparkSession, merged: DataFrame, name: str, by: str | None, path: str | None,
+                        keys: Sequence[str]) -> DataFrame:
     staged = _stage(spark, merged)
     if by is None:
         return save_table(staged, name, path=path or _location(spark, name))
     return overwrite_partitions(staged, name, [by], keys)
 
 
-def _null_safe_upsert(current: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Upsert where a NULL key matches a NULL key (marts keyed by names that can be NULL)."""
-    marker = "__key_is_null_"
-    def tag(d: DataFrame) -> DataFrame:
-        return d.withColumns({f"{marker}{k}": F.col(k).isNull() for k in keys}).withColumns(
-            {f"__k_{k}": F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys})
-    tkeys = [f"__k_{k}" for k in keys] + [f"{marker}{k}" for k in keys]
-    t, s = tag(current), tag(source)
-    merged = mg.upsert_all(t, s, tkeys)
-    return merged.select(*current.columns)
-
-
 def _stage(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Write rows to a fresh folder and read them back, cutting the plan off from its inputs."""
     folder = context.fresh_folder(spark, "staging")
