@@ -82,7 +82,23 @@ def ingest(spark: SparkSession, raw_root: str, layer: Layer, dataset: Dataset, f
     """Load one delivery of one dataset from its raw files; returns the processed table."""
     delivered = files.scan_dataset(spark, dataset, files.delivery_path(raw_root, dataset, file_date))
     rows = processed_rows(dataset, delivered, data_source, file_date, now)
-    return load(spark, layer, dataset, rows)
+    stored = load(spark, layer, dataset, rows)
+    if dataset.name == "results":
+        report_duplicates(spark, layer)
+    return stored
+
+
+DUPLICATES_TABLE = "results_duplicate_keys"
+
+
+def report_duplicates(spark: SparkSession, layer: Layer) -> DataFrame:
+    """Store the (race_id, driver_id) pairs the processed results hold more than once.
+
+    Per-delivery dedupe cannot prevent them: two deliveries may send one race
+    and driver under different result ids, and the upsert key is the result id.
+    """
+    report = duplicate_race_drivers(spark.table(layer.table("results")))
+    return tables.save_table(report, layer.table(DUPLICATES_TABLE))
 
 
 def ingest_in_order(spark: SparkSession, raw_root: str, layer: Layer, dataset: Dataset,
