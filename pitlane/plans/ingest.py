@@ -81,6 +81,12 @@ def ingest(spark: SparkSession, raw_root: str, layer: Layer, dataset: Dataset, f
            data_source: str = "", now: dt.datetime | None = None) -> DataFrame:
     """Load one delivery of one dataset from its raw files; returns the processed table."""
     delivered = files.scan_dataset(spark, dataset, files.delivery_path(raw_root, dataset, file_date))
+    return ingest_rows(spark, layer, dataset, delivered, file_date, data_source, now)
+
+
+def ingest_rows(spark: SparkSession, layer: Layer, dataset: Dataset, delivered: DataFrame, file_date: str,
+                data_source: str = "", now: dt.datetime | None = None) -> DataFrame:
+    """Load one delivery's delivered rows (already read) into the processed table."""
     rows = processed_rows(dataset, delivered, data_source, file_date, now)
     stored = load(spark, layer, dataset, rows)
     if dataset.name == "results":
