@@ -13,7 +13,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -38,6 +38,8 @@ def shared_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     configured = sc.getConf().get(_CHECKPOINT_CONF, None)
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
@@ -48,6 +50,19 @@ def shared_root(spark: SparkSession) -> str:
     return local
 
 
+def checkpoint(df: DataFrame, purpose: str = "checkpoint") -> DataFrame:
+    """Write a reused intermediate once as Parquet under the shared folder and read it back.
+
+    Used where one intermediate result feeds several branches of a plan, so
+    its inputs are read and computed once; the copy lives on shared storage
+    and survives the loss of any executor. (``DataFrame.checkpoint`` would
+    compute the plan twice unless it were also cached.)
+    """
+    folder = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared root, named for its purpose."""
     return f"{shared_root(spark)}/pitlane/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -1,32 +1,37 @@
 """Current rows of delivered tables.
 
 Deliveries repeat dimension rows and re-send facts, so most questions start
-from "the current row per key". These are aggregations, not windows: the
-winning row is carried through a partial (map-side) aggregate, so a key with
-many copies is collapsed before the shuffle instead of landing whole in one
-task.
+from "the current row per key". This is ``row_number() = 1`` over the key:
+Spark plans it as a group limit that runs first inside each map task
+(``WindowGroupLimit``, partial) and again after the shuffle, so a key with many
+copies is cut to one row per task before it moves, and Catalyst still prunes
+every column the question does not read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_ROW = "_row"
+_RN = "_row_in_key"
+
+
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
+    """One row per key: the first in ``order`` (ties must be copies)."""
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+    return df.withColumn(_RN, rank).filter(F.col(_RN) == 1).drop(_RN)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: str = "file_date") -> DataFrame:
     """One row per key: the row with the greatest ``order`` value (ties must be copies)."""
-    packed = F.struct(*[F.col(c) for c in df.columns])
-    return df.groupBy(*keys).agg(F.max_by(packed, F.col(order)).alias(_ROW)).select(f"{_ROW}.*")
+    return first_per_key(df, keys, F.col(order).desc_nulls_last())
 
 
 def lowest_per_key(df: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
     """One row per key: the row with the smallest ``by`` value (ties must be copies)."""
-    packed = F.struct(*[F.col(c) for c in df.columns])
-    return df.groupBy(*keys).agg(F.min_by(packed, F.col(by)).alias(_ROW)).select(f"{_ROW}.*")
+    return first_per_key(df, keys, F.col(by).asc_nulls_last())
 
 
 def dedupe_by_key(df: DataFrame, keys: Sequence[str], by: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitlane import context
 from pitlane.operators.ranking import rank_over_all, top_k_with_ties
 
 DRIVER_MIN_RACES = 50
@@ -49,8 +50,12 @@ def dominant_teams(scored: DataFrame, min_races: int = TEAM_MIN_RACES,
 
 
 def ranked(scored: DataFrame, by: str, min_races: int, rank_name: str) -> DataFrame:
-    """:func:`dominance` with an all-time rank by mean score (ties share a rank and leave gaps)."""
-    totals = scored.groupBy(by).agg(*_measures()).filter(F.col("total_races") >= min_races)
+    """:func:`dominance` with an all-time rank by mean score (ties share a rank and leave gaps).
+
+    The totals (one row per driver or team) are checkpointed once, because
+    the rank reads them in several branches.
+    """
+    totals = context.checkpoint(scored.groupBy(by).agg(*_measures()).filter(F.col("total_races") >= min_races))
     return rank_over_all(totals, "avg_points", rank_name).orderBy(F.col("avg_points").desc())
 
 
@@ -63,12 +68,23 @@ def ranked_teams(scored: DataFrame, min_races: int = TEAM_MIN_RACES) -> DataFram
 
 
 def trend(scored: DataFrame, by: str, min_races: int, k: int) -> DataFrame:
-    """Per season, the measures of the all-time top ``k`` (by rank, so ties may add more), with no yearly threshold."""
-    totals = scored.groupBy(by).agg(*_measures()).filter(F.col("total_races") >= min_races)
+    """Per season, the measures of the all-time top ``k`` (by rank, so ties may add more), with no yearly threshold.
+
+    The scored rows are aggregated once per season and name; the all-time
+    totals and the choice of the top ``k`` are derived from that small,
+    checkpointed aggregate instead of reading the scored rows again.
+    """
+    yearly = context.checkpoint(scored.groupBy("race_year", by).agg(
+        F.count(F.lit(1)).alias("total_races"), F.sum("calculated_points").cast("bigint").alias("total_points")))
+    totals = yearly.groupBy(by).agg(F.sum("total_races").alias("total_races"),
+                                    F.sum("total_points").alias("total_points"))
+    totals = totals.withColumn("avg_points", F.col("total_points") / F.col("total_races")) \
+        .filter(F.col("total_races") >= min_races)
     chosen = top_k_with_ties(totals, "avg_points", k).select(by)
-    rows = scored.join(chosen, scored[by].eqNullSafe(chosen[by]), "left_semi")
-    yearly = rows.groupBy("race_year", by).agg(*_measures())
-    return yearly.orderBy(F.col("race_year").asc(), F.col("avg_points").desc())
+    picked = yearly.join(chosen, yearly[by].eqNullSafe(chosen[by]), "left_semi")
+    out = picked.withColumn("avg_points", F.col("total_points") / F.col("total_races"))
+    return out.select("race_year", by, "total_races", "total_points", "avg_points").orderBy(
+        F.col("race_year").asc(), F.col("avg_points").desc())
 
 
 def top_driver_trend(scored: DataFrame, k: int = 10, min_races: int = DRIVER_MIN_RACES) -> DataFrame:

@@ -151,6 +151,7 @@ def merge_into_table(
         if schema is None:
             return save_table(df, name, partition_by=[by] if by else [], path=path, keys=keys)
         save_table(spark.createDataFrame([], schema), name, partition_by=[by] if by else [], path=path)
+    df = context.checkpoint(df)
     current = _touched(spark.table(name), df, by)
     if update is None and insert is None:
         merged = mg.upsert_all(current, df.select(*current.columns), keys)
@@ -169,6 +170,7 @@ def replace_key_groups(df: DataFrame, name: str, keys: Sequence[str], by: str |
     spark = df.sparkSession
     if not table_exists(spark, name):
         return save_table(df, name, partition_by=[by] if by else [], path=path, keys=keys)
+    df = context.checkpoint(df)
     current = _touched(spark.table(name), df, by)
     incoming = df.select(*current.columns)
     cond = None
