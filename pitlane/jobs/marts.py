@@ -194,7 +194,7 @@ ranked AS (
 )
 SELECT race_year, {by}, COUNT(*) AS total_races, SUM(calculated_points)::BIGINT AS total_points,
        AVG(calculated_points)::DOUBLE AS avg_points
-FROM scored WHERE {by} IN (SELECT {by} FROM ranked WHERE r <= {k})
+FROM scored WHERE EXISTS (SELECT 1 FROM ranked WHERE ranked.r <= {k} AND ranked.{by} IS NOT DISTINCT FROM scored.{by})
 GROUP BY race_year, {by} ORDER BY race_year, avg_points DESC
 """
 

@@ -55,6 +55,17 @@ def shape(
     )
 
 
+def add_audit_columns(df: DataFrame, data_source: str | None, file_date: str | None,
+                      now: dt.datetime | None = None) -> DataFrame:
+    """Lineage and load time: ``data_source``, ``file_date`` and one ``ingestion_date`` for all rows."""
+    return df.select(
+        *df.columns,
+        F.lit(data_source).cast("string").alias("data_source"),
+        F.lit(file_date).cast("string").alias("file_date"),
+        fx.instant(now).alias("ingestion_date"),
+    )
+
+
 def processed_view(dataset: Dataset, current: DataFrame) -> DataFrame:
     """Current delivered rows under processed names, keeping their file_date, without load audit columns.
 

@@ -64,6 +64,15 @@ def save_table(df: DataFrame, name: str, mode: str = "overwrite", partition_by:
     return df.sparkSession.table(name)
 
 
+def create_table_as(spark: SparkSession, name: str, query: str, location: str | None = None,
+                    partition_by: Sequence[str] = ()) -> DataFrame:
+    """Store a query's result as a Parquet table (``CREATE TABLE … AS SELECT``)."""
+    parts = f"PARTITIONED BY ({', '.join(partition_by)}) " if partition_by else ""
+    where = f"LOCATION '{location}' " if location else ""
+    spark.sql(f"CREATE TABLE {name} USING parquet {parts}{where}AS {query}")
+    return spark.table(name)
+
+
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 

@@ -174,3 +174,18 @@ def test_processed_results_keep_delivered_text(spark):
     out = ingest.processed_rows(RESULTS, raw).first()
     assert out.position_text == "R" and out.time == "\\N" and out.constructor_id is None
     assert out.race_range == 0 and out.file_date == "2021-03-21"
+
+
+def test_join_on_key_keeps_both_keys_and_ctas(spark, tmp_path):
+    from pitlane.operators.joins import join_on_key
+    from pitlane.sinks.tables import create_table_as
+
+    a = spark.createDataFrame([(1, "x"), (2, "y"), (None, "n")], "id INT, a STRING")
+    b = spark.createDataFrame([(1, "p"), (3, "q")], "id INT, b STRING")
+    full = join_on_key(a, b, "id", "full")
+    assert full.columns == ["l_id", "l_a", "r_id", "r_b"]
+    assert full.count() == 4 and full.filter(F.col("l_id").isNull() & F.col("r_id").isNotNull()).count() == 1
+    a.createOrReplaceTempView("ctas_source")
+    stored = create_table_as(spark, "default.ctas_test", "SELECT id, a FROM ctas_source WHERE id IS NOT NULL",
+                             location=str(tmp_path / "ctas"))
+    assert sorted(r.id for r in stored.collect()) == [1, 2]
