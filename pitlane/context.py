@@ -18,10 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "pitlane") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "pitlane",
+                  conf: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings the library assumes: UTC, adaptive execution, no web UI."""
+    builder = SparkSession.builder
+    for k, v in (conf or {}).items():
+        builder = builder.config(k, v)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

@@ -15,8 +15,9 @@ def data_root() -> str:
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", shuffle_partitions=8, app="pitlane-tests")
+def spark(tmp_path_factory):
+    warehouse = str(tmp_path_factory.mktemp("warehouse"))
+    session = build_session("local[*]", shuffle_partitions=8, conf={"spark.sql.warehouse.dir": warehouse}, app="pitlane-tests")
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -105,7 +105,17 @@ def test_dimension_load_replaces_and_session_settings_survive(spark, tmp_path):
 def test_external_table_over_raw_csv(spark, tmp_path):
     path = str(tmp_path / "c.csv")
     write(f"{path}/a.csv", "circuitId,circuitRef,name,location,country,lat,lng,alt,url\n1,a,b,c,d,1,2,\\N,u\n")
-    spark.sql("CREATE DATABASE IF NOT EXISTS raw_test")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS raw_test LOCATION '{tmp_path / 'raw_db'}'")
     t = catalog.external_file_table(spark, "raw_test.circuits", ds.CIRCUITS, path)
     row = t.first()
     assert row.alt is None and row.name == "b"
+
+
+def test_drop_and_append_partitions(spark, tmp_path):
+    tables.ensure_database(spark, "drop_append_db", str(tmp_path / "db"))
+    name = "drop_append_db.drop_append_test"
+    first = spark.createDataFrame([(1, "a", 2019), (2, "b", 2020)], "id INT, v STRING, year INT")
+    tables.drop_and_append_partitions(first, name, "year")
+    again = spark.createDataFrame([(3, "c", 2020)], "id INT, v STRING, year INT")
+    tables.drop_and_append_partitions(again, name, "year")
+    assert sorted((r.id, r.year) for r in spark.table(name).collect()) == [(1, 2019), (3, 2020)]
