@@ -39,7 +39,13 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables, creating a private one only if none is set."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a remote session has no local context; only its settings are visible
+        configured = spark.conf.get(_CHECKPOINT_CONF, None)
+        if not configured:
+            raise ValueError(f"set {_CHECKPOINT_CONF} to a folder shared by the cluster") from None
+        return configured.rstrip("/")
     configured = sc.getConf().get(_CHECKPOINT_CONF, None)
     if configured:
         if not sc.getCheckpointDir():
