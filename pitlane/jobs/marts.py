@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitlane import context
 from pitlane.jobs.common import RACE_RESULTS_ROWS_SQL, SCORED_ROWS_SQL, current
+from pitlane.operators import quality
 from pitlane.operators.ranking import rank_within
 from pitlane.plans import analysis, marts
 from pitlane.sources.landed import Landing
@@ -135,7 +136,7 @@ def season_driver_ranks(spark: SparkSession, tables_dir: str, years: tuple[int,
 
 def rows_per_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the race results mart per season: unchanged by a replayed delivery."""
-    return race_results_rows(spark, tables_dir).groupBy("race_year").agg(F.count(F.lit(1)).alias("rows"))
+    return quality.partition_profile(race_results_rows(spark, tables_dir), ["race_year"])
 
 
 # Reference SQL (DuckDB) for the jobs above whose output does not carry a run time.

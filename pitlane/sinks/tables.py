@@ -24,15 +24,26 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None
     df.write.mode(mode).parquet(path)
 
 
-def spread_for_write(df: DataFrame, by: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+def spread_for_write(df: DataFrame, by: Sequence[str], keys: Sequence[str] = (), tasks: int | None = None) -> DataFrame:
     """Cluster rows by partition value before a partitioned write.
 
     Range partitioning on the partition columns, then the keys, keeps each
     partition's rows in few files, and splits a hot partition value across
-    several tasks instead of sending it whole to one.
+    several tasks instead of sending it whole to one. ``tasks`` fixes the
+    number of writer tasks; by default adaptive execution sizes them by data
+    volume, which suits few large partitions but not many small ones.
     """
     order = [*by, *keys]
-    return df.repartitionByRange(*[F.col(c) for c in order]) if order else df
+    if not order:
+        return df
+    cols = [F.col(c) for c in order]
+    return df.repartitionByRange(tasks, *cols) if tasks else df.repartitionByRange(*cols)
+
+
+def tasks_for_folders(df: DataFrame, by: Sequence[str], folders_per_task: int = 128) -> int:
+    """Writer tasks for a write into many partition folders: one per ``folders_per_task`` folders."""
+    folders = df.select(*by).distinct().count()
+    return max(1, -(-folders // folders_per_task))
 
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite",
@@ -102,9 +113,10 @@ def overwrite_partitions(df: DataFrame, name: str, by: Sequence[str], keys: Sequ
     return spark.table(name)
 
 
-def overwrite_partitions_at(df: DataFrame, path: str, by: Sequence[str], keys: Sequence[str] = ()) -> None:
+def overwrite_partitions_at(df: DataFrame, path: str, by: Sequence[str], keys: Sequence[str] = (),
+                            tasks: int | None = None) -> None:
     """Path form of :func:`overwrite_partitions`; the writer option suffices for paths."""
-    (spread_for_write(df, by, keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (spread_for_write(df, by, keys, tasks).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by).parquet(path))
 
 
