@@ -93,7 +93,7 @@ def repair_sentinels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mg.repair_sentinels(raw, {"position": -101}, ["milliseconds"])
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 UPSERT_DRIVER_SNAPSHOTS_SQL = """
 SELECT * FROM drivers WHERE file_date = '2021-04-18'
 UNION ALL

@@ -1,6 +1,6 @@
 """Shared inputs of the jobs: processed views of the current landed rows.
 
-Also holds the building blocks of the reference SQL the tests run in DuckDB
+Also holds the building blocks of the expected-result SQL the tests run in DuckDB
 to check the jobs: the same definitions written independently with window
 functions.
 """
@@ -50,7 +50,7 @@ def current(spark: SparkSession, tables_dir: str, fields: dict[str, list[str]] |
     )
 
 
-# Reference SQL building blocks (DuckDB dialect), over the landed tables registered by name.
+# Expected-result SQL building blocks (DuckDB dialect), over the landed tables registered by name.
 CURRENT_INPUTS_SQL = """WITH
 dedup AS (
   SELECT * FROM results

@@ -144,7 +144,7 @@ def races_circuits_cross(spark: SparkSession, tables_dir: str, max_circuit_id: i
     return left.crossJoin(right)
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 _CUR_DRIVERS = """WITH d AS (
   SELECT driverId AS driver_id, driverRef AS driver_ref, code, dob, nationality,
          name.forename || ' ' || name.surname AS name

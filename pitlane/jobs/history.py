@@ -95,7 +95,7 @@ def adopt_parquet(spark: SparkSession, tables_dir: str, file_date: str = "2021-0
     return table.changes()
 
 
-# Reference SQL (DuckDB): the versions replayed with window functions over the snapshots.
+# Expected-result SQL (DuckDB): the versions replayed with window functions over the snapshots.
 _VERSIONS_SQL = """WITH
 s AS (
   SELECT driverId, driverRef, number, code, name, dob, nationality, url,

@@ -64,7 +64,7 @@ def distinct_drivers_per_season(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
-# Reference SQL (DuckDB) for the exact reports.
+# Expected-result SQL (DuckDB) for the exact reports.
 FASTEST_LAP_PER_RACE_SQL = """
 WITH cur AS (
   SELECT * FROM lap_times

@@ -139,7 +139,7 @@ def rows_per_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.partition_profile(race_results_rows(spark, tables_dir), ["race_year"])
 
 
-# Reference SQL (DuckDB) for the jobs above whose output does not carry a run time.
+# Expected-result SQL (DuckDB) for the jobs above whose output does not carry a run time.
 _STANDING_TOTALS = """
   SUM(points)::DOUBLE AS total_points, COUNT(*) FILTER (WHERE position = 1) AS wins"""
 

@@ -55,7 +55,7 @@ def orphan_facts(spark: SparkSession, tables_dir: str, quarantine: str | None =
     return spark.read.parquet(target)
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 DUPLICATE_KEYS_SQL = """
 SELECT file_date, raceId AS race_id, driverId AS driver_id, COUNT(*) AS rows
 FROM results GROUP BY file_date, raceId, driverId HAVING COUNT(*) > 1

@@ -67,7 +67,7 @@ def lap_position_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 _CUR_RESULTS = """WITH
 dedup AS (
   SELECT * FROM results
