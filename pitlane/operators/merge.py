@@ -21,11 +21,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _S, _T = "__s_", "__t_"
 _S_HERE, _T_HERE = "__s_present", "__t_present"
+_S_COUNT = "__s_rows_per_key"
+AMBIGUOUS = "MERGE_AMBIGUOUS: several source rows match one target row"
 
 
 class AmbiguousMergeError(ValueError):
@@ -77,17 +79,24 @@ def merge(
     ``keys`` holds column names shared by both sides, or (target, source)
     pairs. ``update`` / ``insert`` map target columns to expressions built
     with :func:`source` and :func:`target`; None disables that clause. The
-    result has the target's columns and types.
+    result has the target's columns and types. With ``check``, a target row
+    matched by several source rows fails the job when the rows are computed
+    (:data:`AMBIGUOUS`), without a separate pass over the data.
     """
-    if check:
-        check_single_match(target_df, source_df, keys)
     pairs = _pairs(keys)
     t = target_df.select(*[F.col(c).alias(_T + c) for c in target_df.columns], F.lit(True).alias(_T_HERE))
     s = source_df.select(*[F.col(c).alias(_S + c) for c in source_df.columns], F.lit(True).alias(_S_HERE))
+    if check:
+        # Rows per source key, counted on the partitioning the join needs anyway.
+        s = s.withColumn(_S_COUNT, F.count(F.lit(1)).over(Window.partitionBy(*[_S + sk for _, sk in pairs])))
     cond = reduce(lambda a, b: a & b, [t[_T + tk] == s[_S + sk] for tk, sk in pairs])
     joined = t.join(s, cond, "full")
     both = F.col(_T_HERE).isNotNull() & F.col(_S_HERE).isNotNull()
     only_source = F.col(_T_HERE).isNull()
+    if check:
+        # A filter, not an output column, so that no projection of the result can skip the check.
+        clash = both & (F.col(_S_COUNT) > 1)
+        joined = joined.filter(F.when(clash, F.raise_error(F.lit(AMBIGUOUS))).otherwise(F.lit(True)))
     out = []
     for field in target_df.schema.fields:
         c = field.name

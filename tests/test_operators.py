@@ -37,7 +37,14 @@ def test_two_source_rows_for_one_target_row_fail(spark):
     target = spark.createDataFrame([(1, "a")], "k INT, s STRING")
     source = spark.createDataFrame([(1, "x"), (1, "y")], "k INT, s STRING")
     with pytest.raises(mg.AmbiguousMergeError):
-        mg.upsert_all(target, source, ["k"])
+        mg.check_single_match(target, source, ["k"])
+    with pytest.raises(Exception, match="MERGE_AMBIGUOUS"):
+        mg.upsert_all(target, source, ["k"]).collect()
+    with pytest.raises(Exception, match="MERGE_AMBIGUOUS"):
+        mg.upsert_all(target, source, ["k"]).select("s").count()
+    # Repeated source keys that match nothing are all inserted.
+    fresh = spark.createDataFrame([(2, "x"), (2, "y")], "k INT, s STRING")
+    assert mg.upsert_all(target, fresh, ["k"]).count() == 3
 
 
 def test_merge_assignments_cast_and_keep_unassigned(spark):
