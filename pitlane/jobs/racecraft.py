@@ -67,6 +67,30 @@ def lap_position_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def stint_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per race, driver and stint: first and last lap, laps run and mean lap time.
+
+    A stint ends with a pit stop; the lap a stop is made on belongs to the
+    stint before it. Laps and stops of one car are put in lap order, stops
+    after the lap they were made on, and a running count of stops numbers the
+    stints, so no lap is compared with every stop.
+    """
+    land = Landing(spark, tables_dir)
+    laps = land.current_laps(["milliseconds"]).select(
+        "raceId", "driverId", "lap", "milliseconds", F.lit(0).alias("is_stop"))
+    # A stop whose lap is unknown cannot be placed between laps, so it opens no stint.
+    stops = land.current_stops(["lap"]).filter(F.col("lap").isNotNull()).select(
+        "raceId", "driverId", "lap", F.lit(None).cast("int").alias("milliseconds"), F.lit(1).alias("is_stop"))
+    in_order = Window.partitionBy("raceId", "driverId").orderBy("lap", "is_stop") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    events = laps.unionByName(stops).withColumn("stint", F.sum("is_stop").over(in_order) + 1)
+    on_track = events.filter(F.col("is_stop") == 0)
+    return on_track.groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "stint").agg(
+        F.min("lap").alias("first_lap"), F.max("lap").alias("last_lap"), F.count(F.lit(1)).alias("laps"),
+        F.avg("milliseconds").alias("avg_lap_ms"),
+    ).withColumn("stint", F.col("stint").cast("int"))
+
+
 # Expected-result SQL (DuckDB).
 _CUR_RESULTS = """WITH
 dedup AS (
@@ -132,3 +156,23 @@ SELECT raceId AS race_id, driverId AS driver_id, COUNT(*) AS laps,
        SUM(CASE WHEN change < 0 THEN -change ELSE 0 END)::BIGINT AS places_lost
 FROM c GROUP BY raceId, driverId
 """
+
+STINT_SUMMARY_SQL = """WITH
+l AS (
+  SELECT * FROM lap_times
+  QUALIFY row_number() OVER (PARTITION BY raceId, driverId, lap ORDER BY file_date DESC) = 1
+),
+p AS (
+  SELECT * FROM pit_stops
+  QUALIFY row_number() OVER (PARTITION BY raceId, driverId, stop ORDER BY file_date DESC) = 1
+),
+tagged AS (
+  SELECT l.raceId, l.driverId, l.lap, l.milliseconds,
+         CAST(1 + (SELECT COUNT(*) FROM p WHERE p.raceId = l.raceId AND p.driverId = l.driverId
+                                             AND p.lap < l.lap) AS INTEGER) AS stint
+  FROM l
+)
+SELECT raceId AS race_id, driverId AS driver_id, stint, MIN(lap) AS first_lap, MAX(lap) AS last_lap,
+       COUNT(*) AS laps, AVG(milliseconds)::DOUBLE AS avg_lap_ms
+FROM tagged GROUP BY raceId, driverId, stint
+"""
