@@ -119,3 +119,30 @@ def test_drop_and_append_partitions(spark, tmp_path):
     again = spark.createDataFrame([(3, "c", 2020)], "id INT, v STRING, year INT")
     tables.drop_and_append_partitions(again, name, "year")
     assert sorted((r.id, r.year) for r in spark.table(name).collect()) == [(1, 2019), (3, 2020)]
+
+
+def test_untyped_inferred_and_glob_reads(spark, tmp_path):
+    folder = str(tmp_path / "laps")
+    write(f"{folder}/lap_times_2021-03-21.csv", "1,1,1,3,1:30.000,90000\n")
+    write(f"{folder}/lap_times_2021-04-18.csv", "2,1,1,4,1:31.000,91000\n2,1,2,\\N,1:29.000,89000\n")
+    picked = files.scan_glob(spark, folder, "lap_times_2021-04-*.csv", ds.LAP_TIMES_SCHEMA)
+    assert sorted(r.lap for r in picked.collect()) == [1, 2]
+    untyped = files.scan_csv_untyped(spark, f"{folder}/lap_times_2021-03-21.csv", header=False)
+    assert untyped.columns[:2] == ["_c0", "_c1"] and dict(untyped.dtypes)["_c0"] == "string"
+    write(f"{tmp_path}/c/a.csv", "id,lat\n1,1.5\n2,\\N\n")
+    inferred = files.scan_csv_inferred(spark, f"{tmp_path}/c")
+    assert dict(inferred.dtypes)["id"] == "int"
+    write(f"{tmp_path}/j/a.json", '{"id": 1, "ms": 5}\n{"id": 2, "ms": "\\\\N"}\n')
+    mixed = files.scan_json_inferred(spark, f"{tmp_path}/j")
+    # A field mixing numbers and \N is inferred as text.
+    assert dict(mixed.dtypes)["ms"] == "string"
+
+
+def test_global_view_is_seen_by_another_session(spark):
+    df = spark.createDataFrame([(2019, 1), (2020, 2), (2020, 3)], "race_year INT, n INT")
+    catalog.query_global_view(df, "gv_test_rows", "SELECT 1")
+    other = spark.newSession()
+    assert other.table("global_temp.gv_test_rows").filter("race_year = 2020").count() == 2
+    view = catalog.query_temp_view(df, "tv_test_rows", "SELECT * FROM tv_test_rows WHERE race_year = :y", {"y": 2019})
+    assert view.count() == 1
+    assert not other.catalog.tableExists("tv_test_rows")
