@@ -98,18 +98,23 @@ def partition_column_last(df: DataFrame, by: Sequence[str]) -> DataFrame:
     return df.select(*[c for c in df.columns if c not in by], *by)
 
 
-def overwrite_partitions(df: DataFrame, name: str, by: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+def overwrite_partitions(df: DataFrame, name: str, by: Sequence[str], keys: Sequence[str] = (),
+                         small_partitions: bool = False) -> DataFrame:
     """Replace only the partitions present in ``df``; create the table on first use.
 
     The dynamic overwrite mode is a session setting for catalog tables; it is
     set for this write only and the previous value is put back afterwards.
+    ``small_partitions`` says every partition is known to be small (an
+    aggregate such as one row per driver and season), so rows are hashed to
+    their partition's writer without the sampling pass range partitioning needs.
     """
     spark = df.sparkSession
     if not table_exists(spark, name):
         return save_table(df, name, partition_by=by, keys=keys)
     ordered = df.select(*spark.table(name).columns)
+    spread = ordered.repartition(*[F.col(c) for c in by]) if small_partitions else spread_for_write(ordered, by, keys)
     with context.session_conf(spark, _DYNAMIC):
-        spread_for_write(ordered, by, keys).write.insertInto(name, overwrite=True)
+        spread.write.insertInto(name, overwrite=True)
     return spark.table(name)
 
 
@@ -182,11 +187,12 @@ def merge_into_table(
 
 
 def replace_key_groups(df: DataFrame, name: str, keys: Sequence[str], by: str | None = None,
-                       path: str | None = None) -> DataFrame:
+                       path: str | None = None, small_partitions: bool = False) -> DataFrame:
     """Store ``df`` so that, per key, its rows replace all stored rows; a NULL key part matches NULL.
 
     Used for marts keyed by names: namesakes of one race are several rows of
     one key, and all of them come from the latest load that produced the key.
+    ``small_partitions`` is passed on to :func:`overwrite_partitions`.
     """
     spark = df.sparkSession
     if not table_exists(spark, name):
@@ -199,7 +205,7 @@ def replace_key_groups(df: DataFrame, name: str, keys: Sequence[str], by: str |
         c = current[k].eqNullSafe(incoming[k])
         cond = c if cond is None else cond & c
     kept = current.join(incoming.select(*keys).distinct(), cond, "left_anti")
-    return _replace_partitions(spark, kept.unionByName(incoming), name, by, path, keys)
+    return _replace_partitions(spark, kept.unionByName(incoming), name, by, path, keys, small_partitions)
 
 
 def _touched(current: DataFrame, df: DataFrame, by: str | None) -> DataFrame:
@@ -211,11 +217,11 @@ def _touched(current: DataFrame, df: DataFrame, by: str | None) -> DataFrame:
 
 
 def _replace_partitions(spark: SparkSession, merged: DataFrame, name: str, by: str | None, path: str | None,
-                        keys: Sequence[str]) -> DataFrame:
+                        keys: Sequence[str], small_partitions: bool = False) -> DataFrame:
     staged = _stage(spark, merged)
     if by is None:
         return save_table(staged, name, path=path or _location(spark, name))
-    return overwrite_partitions(staged, name, [by], keys)
+    return overwrite_partitions(staged, name, [by], keys, small_partitions)
 
 
 def _stage(spark: SparkSession, df: DataFrame) -> DataFrame:
