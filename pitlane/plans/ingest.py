@@ -24,6 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitlane import context
 from pitlane import datasets as ds
 from pitlane.datasets import RACE_RANGE_COLUMN, Dataset
 from pitlane.operators import quality, snapshots
@@ -67,14 +68,18 @@ def processed_rows(dataset: Dataset, delivered: DataFrame, data_source: str = ""
     return shaped
 
 
-def load(spark: SparkSession, layer: Layer, dataset: Dataset, rows: DataFrame) -> DataFrame:
-    """Store processed rows of one delivery: replace a dimension, upsert a fact."""
+def load(spark: SparkSession, layer: Layer, dataset: Dataset, rows: DataFrame,
+         touched: list | None = None) -> DataFrame:
+    """Store processed rows of one delivery: replace a dimension, upsert a fact.
+
+    ``touched`` lists the partition values the rows fall into, when the caller knows them.
+    """
     layer.ensure(spark)
     name = layer.table(dataset.name)
     by = [dataset.partition_by] if dataset.partition_by else []
     if dataset.load == "replace":
         return tables.save_table(rows, name, partition_by=by, keys=dataset.key)
-    return tables.merge_into_table(rows, name, dataset.key, by=dataset.partition_by)
+    return tables.merge_into_table(rows, name, dataset.key, by=dataset.partition_by, touched=touched)
 
 
 def ingest(spark: SparkSession, raw_root: str, layer: Layer, dataset: Dataset, file_date: str,
@@ -88,23 +93,36 @@ def ingest_rows(spark: SparkSession, layer: Layer, dataset: Dataset, delivered:
                 data_source: str = "", now: dt.datetime | None = None) -> DataFrame:
     """Load one delivery's delivered rows (already read) into the processed table."""
     rows = processed_rows(dataset, delivered, data_source, file_date, now)
-    stored = load(spark, layer, dataset, rows)
+    if dataset.load == "replace":
+        return load(spark, layer, dataset, rows)
+    # Facts: stage the delivery once; its partition values drive the merge and the report.
+    rows = context.checkpoint(rows, f"{dataset.name}-delivery")
+    touched = [r[0] for r in rows.select(dataset.partition_by).distinct().collect()]
+    stored = load(spark, layer, dataset, rows, touched)
     if dataset.name == "results":
-        report_duplicates(spark, layer)
+        report_duplicates(spark, layer, touched)
     return stored
 
 
 DUPLICATES_TABLE = "results_duplicate_keys"
 
 
-def report_duplicates(spark: SparkSession, layer: Layer) -> DataFrame:
+def report_duplicates(spark: SparkSession, layer: Layer, touched: list | None = None) -> DataFrame:
     """Store the (race_id, driver_id) pairs the processed results hold more than once.
 
     Per-delivery dedupe cannot prevent them: two deliveries may send one race
     and driver under different result ids, and the upsert key is the result id.
+    A pair lives in one race-range partition, so after a load only the
+    partitions it ``touched`` are counted again; the rest of the report stays.
     """
-    report = duplicate_race_drivers(spark.table(layer.table("results")))
-    return tables.save_table(report, layer.table(DUPLICATES_TABLE))
+    name = layer.table(DUPLICATES_TABLE)
+    results = spark.table(layer.table("results"))
+    if touched is None or not tables.table_exists(spark, name):
+        return tables.save_table(duplicate_race_drivers(results), name)
+    in_touched = F.col(RACE_RANGE_COLUMN).isin(touched)
+    fresh = duplicate_race_drivers(results.filter(in_touched))
+    kept = spark.table(name).filter(~in_touched)
+    return tables.save_table(context.checkpoint(kept.unionByName(fresh), "duplicate-report"), name)
 
 
 def ingest_in_order(spark: SparkSession, raw_root: str, layer: Layer, dataset: Dataset,
@@ -117,8 +135,9 @@ def ingest_in_order(spark: SparkSession, raw_root: str, layer: Layer, dataset: D
 
 
 def duplicate_race_drivers(processed_results: DataFrame) -> DataFrame:
-    """(race_id, driver_id) pairs stored more than once: what per-delivery dedupe cannot prevent across deliveries."""
-    return quality.duplicate_keys(processed_results.select("race_id", "driver_id"), ["race_id", "driver_id"])
+    """(race_id, driver_id) pairs stored more than once, with their race-range partition."""
+    keys = ["race_id", "driver_id", RACE_RANGE_COLUMN]
+    return quality.duplicate_keys(processed_results.select(*keys), keys)
 
 
 def replay_upserts(rows: DataFrame, key: Sequence[str], order: str = "file_date") -> DataFrame:

@@ -159,6 +159,7 @@ def write_replace_schema(df: DataFrame, path: str, by: Sequence[str] = ()) -> No
 def merge_into_table(
     df: DataFrame, name: str, keys: Sequence[str], by: str | None = None, path: str | None = None,
     update: dict | None = None, insert: dict | None = None, schema: str | None = None,
+    touched: list | None = None,
 ) -> DataFrame:
     """Create the table from ``df``, or merge ``df`` into it.
 
@@ -170,15 +171,19 @@ def merge_into_table(
     table merged this way. The merged partitions are staged in a fresh folder
     first, because a table cannot be overwritten from a plan that reads it.
     A missing table is created from ``df``, or empty with ``schema`` when the
-    target's columns differ from the source's. One writer at a time.
+    target's columns differ from the source's. ``touched`` gives the partition
+    values of an already staged ``df``, saving a pass. One writer at a time.
     """
     spark = df.sparkSession
     if not table_exists(spark, name):
         if schema is None:
             return save_table(df, name, partition_by=[by] if by else [], path=path, keys=keys)
         save_table(spark.createDataFrame([], schema), name, partition_by=[by] if by else [], path=path)
-    df = context.checkpoint(df)
-    current = _touched(spark.table(name), df, by)
+    if touched is None:
+        df = context.checkpoint(df)
+        current = _touched(spark.table(name), df, by)
+    else:
+        current = spark.table(name).filter(F.col(by).isin(touched)) if by else spark.table(name)
     if update is None and insert is None:
         merged = mg.upsert_all(current, df.select(*current.columns), keys)
     else:

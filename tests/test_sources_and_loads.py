@@ -146,3 +146,20 @@ def test_global_view_is_seen_by_another_session(spark):
     view = catalog.query_temp_view(df, "tv_test_rows", "SELECT * FROM tv_test_rows WHERE race_year = :y", {"y": 2019})
     assert view.count() == 1
     assert not other.catalog.tableExists("tv_test_rows")
+
+
+def test_duplicate_report_follows_the_touched_partitions(spark, tmp_path):
+    root, where = str(tmp_path / "raw"), str(tmp_path / "wh")
+    write(f"{root}/2021-03-21/results.json/a.json", _results_line(10, 5, 1, 1, 25) + _results_line(30, 3005, 1, 1, 25))
+    # The same race and driver arrive again under another result id: stored twice.
+    write(f"{root}/2021-03-28/results.json/a.json", _results_line(13, 5, 1, 2, 18))
+    # Result 13 is corrected to another driver, which removes the repeat.
+    write(f"{root}/2021-04-18/results.json/a.json", _results_line(13, 5, 2, 2, 18))
+    layer = Layer("report_test", where)
+    report = layer.table(ingest.DUPLICATES_TABLE)
+    ingest.ingest(spark, root, layer, ds.RESULTS, "2021-03-21")
+    assert spark.table(report).count() == 0
+    ingest.ingest(spark, root, layer, ds.RESULTS, "2021-03-28")
+    assert [(r.race_id, r.driver_id, r.rows) for r in spark.table(report).collect()] == [(5, 1, 2)]
+    ingest.ingest(spark, root, layer, ds.RESULTS, "2021-04-18")
+    assert spark.table(report).count() == 0
