@@ -196,3 +196,18 @@ def test_join_on_key_keeps_both_keys_and_ctas(spark, tmp_path):
     stored = create_table_as(spark, "default.ctas_test", "SELECT id, a FROM ctas_source WHERE id IS NOT NULL",
                              location=str(tmp_path / "ctas"))
     assert sorted(r.id for r in stored.collect()) == [1, 2]
+
+
+def test_session_conf_puts_back_unset_and_set_values(spark):
+    from pitlane.context import session_conf
+
+    key = "spark.sql.sources.partitionOverwriteMode"
+    assert spark.conf.get(key, None) is None
+    with session_conf(spark, {key: "dynamic"}):
+        assert spark.conf.get(key) == "dynamic"
+    assert spark.conf.get(key, None) is None
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    with session_conf(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "7"
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
