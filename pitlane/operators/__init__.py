@@ -1 +1 @@
-"""operators"""
+"""Reusable DataFrame operators: current-row snapshots, merges, change history, ranking, data-quality checks."""

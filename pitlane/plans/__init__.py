@@ -1 +1 @@
-"""plans"""
+"""The pipelines: shaping and ingesting deliveries, marts, dominance reports, incremental refreshes, the whole job."""

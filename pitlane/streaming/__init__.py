@@ -1 +1 @@
-"""streaming"""
+"""Continuous ingestion of deliveries with Structured Streaming."""
