@@ -211,3 +211,11 @@ def test_session_conf_puts_back_unset_and_set_values(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
     assert spark.conf.get("spark.sql.shuffle.partitions") == "7"
     spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_first_rows_and_distinct_values(spark):
+    from pitlane.operators.joins import distinct_values
+
+    df = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b"), (1, "a")], "n INT, s STRING")
+    assert [r.n for r in ranking.first_rows(df, [F.col("n").desc()], 2).collect()] == [3, 2]
+    assert sorted(r.s for r in distinct_values(df, "s").collect()) == ["a", "b", "c"]
