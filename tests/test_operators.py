@@ -219,3 +219,13 @@ def test_first_rows_and_distinct_values(spark):
     df = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b"), (1, "a")], "n INT, s STRING")
     assert [r.n for r in ranking.first_rows(df, [F.col("n").desc()], 2).collect()] == [3, 2]
     assert sorted(r.s for r in distinct_values(df, "s").collect()) == ["a", "b", "c"]
+
+
+def test_rank_over_all_ascending_and_constant_values(spark):
+    vals = [(i, float(i % 7) if i % 11 else None) for i in range(120)]
+    df = spark.createDataFrame(vals, "id INT, v DOUBLE")
+    ours = ranking.rank_over_all(df, "v", "r", descending=False, buckets=8)
+    want = df.withColumn("r", F.rank().over(Window.orderBy(F.col("v").asc_nulls_last())))
+    assert rows(ours, "id", "r") == rows(want, "id", "r")
+    same = spark.createDataFrame([(i, 2.5) for i in range(10)], "id INT, v DOUBLE")
+    assert {r.r for r in ranking.rank_over_all(same, "v", "r").collect()} == {1}
