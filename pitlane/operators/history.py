@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitlane import context
+from pitlane.operators.snapshots import first_per_key
 
 META = ("_version", "_committed_at", "_operation", "_change")
 COMMITS_SCHEMA = "_version BIGINT, _committed_at TIMESTAMP, _operation STRING, _retained_from TIMESTAMP"
@@ -67,8 +68,7 @@ def state_from_changes(changes: DataFrame, keys: Sequence[str], version: int | N
     """The table as of a version: per key, its latest change at or before it, unless that is a delete."""
     rows = changes if version is None else changes.filter(F.col("_version") <= version)
     tracked = [c for c in changes.columns if c not in META]
-    packed = F.struct(*[F.col(c) for c in [*tracked, "_change"]])
-    latest = rows.groupBy(*keys).agg(F.max_by(packed, F.col("_version")).alias("_r")).select("_r.*")
+    latest = first_per_key(rows.select(*tracked, "_version", "_change"), keys, F.col("_version").desc())
     return latest.filter(F.col("_change") != "delete").select(*tracked)
 
 
@@ -190,8 +190,7 @@ class ChangeTable:
         changes = self.changes()
         later = changes.filter(F.col("_committed_at") > at_cut)
         older = changes.filter(F.col("_committed_at") <= at_cut)
-        packed = F.struct(*[F.col(c) for c in changes.columns])
-        last_old = older.groupBy(*self.keys).agg(F.max_by(packed, F.col("_version")).alias("_r")).select("_r.*")
+        last_old = first_per_key(older, self.keys, F.col("_version").desc())
         kept = later.unionByName(last_old.filter(F.col("_change") != "delete"))
         out = ChangeTable(self.spark, target or context.fresh_folder(self.spark, "history"), self.keys)
         kept.write.parquet(out.changes_path)
