@@ -9,7 +9,7 @@ A keyed table's history is kept as two Parquet folders:
 * ``commits``: one row per version with its time and operation, and the
   retention cutoff once history has been purged.
 
-Every read is a filter and a latest-row-per-key aggregate over ``changes``;
+Every read is a filter and a latest-row-per-key group limit over ``changes``;
 nothing is collected except the commit log's bounds (one row per version).
 A write that changes nothing still records its commit, with no change rows.
 """
