@@ -2,7 +2,9 @@
 
 A sentence is toxic with a probability that its words give. A document is toxic
 if any of its sentences is (noisy-or). Fitting that to document labels teaches
-the sentence scores, which then show where the offence lies.
+the sentence scores, which then show where the offence lies. Only what a
+sentence adds to the chance of any text counts, so long harmless texts do not
+score higher than short ones.
 """
 
 from __future__ import annotations
@@ -47,17 +49,20 @@ class ToxicityModel:
         A text without words scores like one harmless sentence.
         """
         weight, none = self.weights, 0.0
-        clean, offending = 0.0, []
-        for found in _SENTENCE.finditer(text or " "):
-            sentence = found[0]
-            z = self.bias + sum([weight.get(w, none) for w in _WORD.findall(sentence.lower())])
-            clean -= z if z > 30 else math.log1p(math.exp(z))
-            if z >= _OFFENDING_Z:
-                offending.append((found.start(), sentence.strip(), 1 / (1 + math.exp(-z))))
-        return -math.expm1(clean), offending
+        base = _surprise(self.bias)
+        total, offending = base, []
+        for found in _SENTENCE.finditer(text or ""):
+            z = sum([weight.get(w, none) for w in _WORD.findall(found[0].lower())]) + self.bias
+            if z > self.bias:
+                total += _surprise(z) - base
+                if (p := 1 / (1 + math.exp(-z))) >= OFFENDING_FROM:
+                    offending.append((found.start(), found[0].strip(), p))
+        return -math.expm1(-total), offending
 
 
-_OFFENDING_Z = math.log(OFFENDING_FROM / (1 - OFFENDING_FROM))
+def _surprise(z: float) -> float:
+    """Minus the logarithm of the chance that a sentence with log-odds ``z`` is harmless."""
+    return z if z > 30 else math.log1p(math.exp(z))
 
 
 def fit(words: np.ndarray, sentences: np.ndarray, documents: np.ndarray, toxic: np.ndarray, weigh: np.ndarray, vocabulary: int,
@@ -74,11 +79,13 @@ def fit(words: np.ndarray, sentences: np.ndarray, documents: np.ndarray, toxic:
     squares, bias_square = np.full(vocabulary, 1e-10), 1e-10
     for _ in range(steps):
         z = np.clip(bias + np.bincount(sentences, weights[words], len(documents)), -30, 30)
-        p = 1 / (1 + np.exp(-z))
-        clean = np.exp(-np.bincount(documents, np.log1p(np.exp(z)), len(toxic)))
+        counts = z >= bias
+        base, base_slope = np.log1p(np.exp(bias)), 1 / (1 + np.exp(-bias))
+        clean = np.exp(-base - np.bincount(documents, counts * (np.log1p(np.exp(z)) - base), len(toxic)))
         pull = np.where(toxic, -clean / np.maximum(1 - clean, 1e-12), 1.0) * share
-        slope = p * pull[documents]
-        gradient, bias_gradient = np.bincount(words, slope[sentences], vocabulary), slope.sum()
+        slope = counts * pull[documents] / (1 + np.exp(-z))
+        gradient = np.bincount(words, slope[sentences], vocabulary)
+        bias_gradient = slope.sum() + base_slope * (pull.sum() - (counts * pull[documents]).sum())
         squares, bias_square = squares * 0.9 + gradient**2 * 0.1, bias_square * 0.9 + bias_gradient**2 * 0.1
         step = rate / (np.sqrt(squares) + 1e-5)
         weights = weights - step * gradient

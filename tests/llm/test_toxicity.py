@@ -18,7 +18,7 @@ def test_labels_of_documents_teach_which_sentence_offends(spark):
     for i in range(300):
         sentences = [" ".join(rng.choices(plain, k=6)) for _ in range(rng.randint(1, 6))]
         if i % 3 == 0:
-            sentences.insert(0, f"you {rng.choice(rude)} {rng.choice(plain)}")
+            sentences.insert(0, f"{rng.choice(plain)} {rng.choice(rude)} {rng.choice(plain)}")
         rows.append((i, ". ".join(sentences), "clash"))
         labels.append((i, int(i % 3 == 0)))
     labels += [(0, None), (None, 1), (1, 0), (9999, 1)]
