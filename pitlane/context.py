@@ -2,8 +2,8 @@
 
 Jobs that write tables need a folder every executor can reach. On a cluster
 that folder is the one named by ``spark.checkpoint.dir``; it is read from the
-session. Only when the session names none (a laptop, a test) is a private
-folder created and registered as the checkpoint directory.
+session. Only a local session (a laptop, a test) may name none; it gets a
+private folder, registered as the checkpoint directory.
 """
 
 from __future__ import annotations
@@ -55,6 +55,8 @@ def shared_root(spark: SparkSession) -> str:
     if current:
         # setCheckpointDir appends a random child folder; keep the folder chosen by the user.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError(f"set {_CHECKPOINT_CONF} to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="pitlane-")
     sc.setCheckpointDir(local)
     return local

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitlane.sources.landed import Landing
@@ -16,12 +16,11 @@ DISTINCT_RSD = 0.01
 def fastest_lap_per_race(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fastest current lap of every race with the driver who set it; ties give every tied lap.
 
-    The per-race minimum is a partial aggregate; joining back on (race, time)
-    keeps the join key fine-grained, so a race with many laps is not one task.
+    The rank is limited to 1 before laps are shuffled, so a race moves only its fastest laps.
     """
     laps = Landing(spark, tables_dir).current_laps(["milliseconds", "time"])
-    best = laps.groupBy("raceId").agg(F.min("milliseconds").alias("best"))
-    fastest = laps.join(best, (laps.raceId == best.raceId) & (laps.milliseconds == best.best), "left_semi")
+    place = F.rank().over(Window.partitionBy("raceId").orderBy("milliseconds"))
+    fastest = laps.filter("milliseconds IS NOT NULL").withColumn("place", place).filter("place = 1")
     return fastest.select(
         F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap", "milliseconds", "time"
     )

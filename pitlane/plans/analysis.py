@@ -30,11 +30,14 @@ def dominance(
 ) -> DataFrame:
     """Count, sum and mean score per ``by`` value with at least ``min_races`` rows, best mean first.
 
-    With a period, only rows of seasons ``first_year`` to ``last_year`` count, for the threshold too.
+    With a period, only rows of seasons ``first_year`` to ``last_year`` count, for the threshold too;
+    either end may be open.
     """
     rows = scored
-    if first_year is not None or last_year is not None:
-        rows = rows.filter(F.col("race_year").between(first_year, last_year))
+    if first_year is not None:
+        rows = rows.filter(F.col("race_year") >= first_year)
+    if last_year is not None:
+        rows = rows.filter(F.col("race_year") <= last_year)
     totals = rows.groupBy(by).agg(*_measures()).filter(F.col("total_races") >= min_races)
     return totals.orderBy(F.col("avg_points").desc())
 

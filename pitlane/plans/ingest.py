@@ -60,9 +60,9 @@ def prepare(dataset: Dataset, delivered: DataFrame) -> DataFrame:
 
 
 def processed_rows(dataset: Dataset, delivered: DataFrame, data_source: str = "", file_date: str | None = None,
-                   now: dt.datetime | None = None) -> DataFrame:
+                   now: dt.datetime | None = None, race_time_fallback: bool = False) -> DataFrame:
     """Delivered rows of one or many deliveries as processed rows, partition column included for facts."""
-    shaped = shaping.shape(dataset, prepare(dataset, delivered), data_source, file_date, now)
+    shaped = shaping.shape(dataset, prepare(dataset, delivered), data_source, file_date, now, race_time_fallback)
     if dataset.partition_by == RACE_RANGE_COLUMN:
         shaped = shaping.with_race_range(shaped)
     return shaped
@@ -83,18 +83,31 @@ def load(spark: SparkSession, layer: Layer, dataset: Dataset, rows: DataFrame,
 
 
 def ingest(spark: SparkSession, raw_root: str, layer: Layer, dataset: Dataset, file_date: str,
-           data_source: str = "", now: dt.datetime | None = None) -> DataFrame:
-    """Load one delivery of one dataset from its raw files; returns the processed table."""
+           data_source: str = "", now: dt.datetime | None = None, race_time_fallback: bool = False) -> DataFrame:
+    """Load one delivery of one dataset from its raw files; returns the processed table.
+
+    With ``race_time_fallback`` a race without a valid start time starts at midnight.
+    """
     delivered = files.scan_dataset(spark, dataset, files.delivery_path(raw_root, dataset, file_date))
-    return ingest_rows(spark, layer, dataset, delivered, file_date, data_source, now)
+    return ingest_rows(spark, layer, dataset, delivered, file_date, data_source, now, race_time_fallback)
 
 
 def ingest_rows(spark: SparkSession, layer: Layer, dataset: Dataset, delivered: DataFrame, file_date: str,
-                data_source: str = "", now: dt.datetime | None = None) -> DataFrame:
-    """Load one delivery's delivered rows (already read) into the processed table."""
-    rows = processed_rows(dataset, delivered, data_source, file_date, now)
+                data_source: str = "", now: dt.datetime | None = None, race_time_fallback: bool = False) -> DataFrame:
+    """Load one delivery's delivered rows (already read) into the processed table.
+
+    Facts whose key is stored from this delivery or a later one are left as
+    they are. So a delivery can be loaded again, in whole or with late rows
+    only, and the table ends as if all had arrived in order.
+    """
+    rows = processed_rows(dataset, delivered, data_source, file_date, now, race_time_fallback)
     if dataset.load == "replace":
         return load(spark, layer, dataset, rows)
+    name, key = layer.table(dataset.name), list(dataset.key)
+    layer.ensure(spark)
+    if tables.table_exists(spark, name):
+        stored = spark.table(name).filter(F.col("file_date") >= file_date).select(*key).distinct()
+        rows = rows.join(stored, key, "left_anti").select(*rows.columns)
     # Facts: stage the delivery once; its partition values drive the merge and the report.
     rows = context.checkpoint(rows, f"{dataset.name}-delivery")
     touched = [r[0] for r in rows.select(dataset.partition_by).distinct().collect()]
@@ -119,10 +132,10 @@ def report_duplicates(spark: SparkSession, layer: Layer, touched: list | None =
     results = spark.table(layer.table("results"))
     if touched is None or not tables.table_exists(spark, name):
         return tables.save_table(duplicate_race_drivers(results), name)
-    in_touched = F.col(RACE_RANGE_COLUMN).isin(touched)
+    in_touched = tables.one_of(RACE_RANGE_COLUMN, touched)
     fresh = duplicate_race_drivers(results.filter(in_touched))
     kept = spark.table(name).filter(~in_touched)
-    return tables.save_table(context.checkpoint(kept.unionByName(fresh), "duplicate-report"), name)
+    return tables.save_table(kept.unionByName(fresh), name)
 
 
 def ingest_in_order(spark: SparkSession, raw_root: str, layer: Layer, dataset: Dataset,
@@ -177,9 +190,9 @@ def backfill_rows(dataset: Dataset, delivered: DataFrame, data_source: str = "",
     return replay_upserts(shaped, dataset.key)
 
 
-def backfill(spark: SparkSession, raw_root: str, layer: Layer, file_dates: Sequence[str],
+def backfill(spark: SparkSession, raw_root: str, layer: Layer, file_dates: Sequence[str] | None = None,
              data_source: str = "", datasets: Sequence[Dataset] = ds.ALL) -> dict[str, DataFrame]:
-    """Load many deliveries of every dataset, ending as if each had been ingested in date order.
+    """Load many deliveries (all present by default) of every dataset, ending as if each had been ingested in date order.
 
     Each table is written once, by a whole overwrite, so a rerun after a stop
     ends with the same tables.
@@ -187,7 +200,7 @@ def backfill(spark: SparkSession, raw_root: str, layer: Layer, file_dates: Seque
     layer.ensure(spark)
     out = {}
     for dataset in datasets:
-        delivered = files.scan_deliveries(spark, raw_root, dataset, sorted(file_dates))
+        delivered = files.scan_deliveries(spark, raw_root, dataset, file_dates)
         rows = backfill_rows(dataset, delivered, data_source)
         by = [dataset.partition_by] if dataset.partition_by else []
         out[dataset.name] = tables.save_table(rows, layer.table(dataset.name), partition_by=by, keys=dataset.key)

@@ -1,16 +1,17 @@
 """Writing tables: plain and partitioned writes, partition overwrites, merges and schema changes.
 
 Tables live in databases created over a chosen location, so a whole layer can
-be dropped and rebuilt. Writes are whole-job commits: Spark's file committer
-only publishes a task's files when the task succeeds, so a lost executor
-leads to a retried task, not to partial rows.
+be dropped and rebuilt. Every whole write of a table goes to a new folder under
+a waiting name, and the table is switched to it when the write is complete. A
+write that was stopped therefore leaves the old table as it was, and can be run
+again. Files of replaced tables stay for readers that still use them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane import context
@@ -63,16 +64,41 @@ def rebuild_layer(spark: SparkSession, database: str, location: str) -> None:
 
 
 def save_table(df: DataFrame, name: str, mode: str = "overwrite", partition_by: Sequence[str] = (),
-               path: str | None = None, keys: Sequence[str] = ()) -> DataFrame:
-    """Create or replace a Parquet table (external when ``path`` is given) and return it."""
+               path: str | None = None, keys: Sequence[str] = (), managed: bool = False) -> DataFrame:
+    """Create or replace a Parquet table and return it.
+
+    Its files lie at ``path``, or in a new folder of the database, so ``df``
+    may read the table that it replaces. A ``managed`` table loses its files
+    when it is dropped; the others keep them.
+    """
+    spark = df.sparkSession
     data = spread_for_write(df, partition_by, keys) if partition_by else df
     writer = data.write.format("parquet").mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if path is not None:
-        writer = writer.option("path", path)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+    if managed or mode != "overwrite":
+        (writer if path is None else writer.option("path", path)).saveAsTable(name)
+        return spark.table(name)
+    table_exists(spark, name)
+    waiting = _waiting(name)
+    spark.sql(f"DROP TABLE IF EXISTS {waiting}")
+    writer.option("path", path or _new_location(spark, name)).saveAsTable(waiting)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {waiting} RENAME TO {name}")
+    return spark.table(name)
+
+
+def _waiting(name: str) -> str:
+    """The name of a written table that has yet to take the place of ``name``."""
+    return f"{name[:-1]}__waiting`" if name.endswith("`") else f"{name}__waiting"
+
+
+def _new_location(spark: SparkSession, name: str) -> str:
+    """A new folder in the table's database; tables of the default database lie under the shared folder."""
+    database, _, table = name.replace("`", "").rpartition(".")
+    if database in ("", "default"):
+        return context.fresh_folder(spark, table)
+    return f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{context.fresh_name(table)}"
 
 
 def create_table_as(spark: SparkSession, name: str, query: str, location: str | None = None,
@@ -85,7 +111,18 @@ def create_table_as(spark: SparkSession, name: str, query: str, location: str |
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
+    """Whether the table is there, after finishing a switch that was stopped between its two steps."""
+    if spark.catalog.tableExists(name):
+        return True
+    if spark.catalog.tableExists(_waiting(name)):
+        spark.sql(f"ALTER TABLE {_waiting(name)} RENAME TO {name}")
+        return True
+    return False
+
+
+def one_of(column: str, values: Sequence) -> Column:
+    """Whether a column holds one of a few values; NULL matches NULL."""
+    return F.coalesce(F.col(column).isin([v for v in values if v is not None]), F.lit(None in values))
 
 
 def insert_select(df: DataFrame, name: str) -> None:
@@ -143,9 +180,7 @@ def write_merge_schema(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     old = spark.table(name).schema
     widened = spark.createDataFrame([], old).unionByName(df, allowMissingColumns=True)
-    location = _location(spark, name)
-    staged = _stage(spark, widened)
-    return save_table(staged, name, path=location)
+    return save_table(widened, name)
 
 
 def write_replace_schema(df: DataFrame, path: str, by: Sequence[str] = ()) -> None:
@@ -183,7 +218,7 @@ def merge_into_table(
         df = context.checkpoint(df)
         current = _touched(spark.table(name), df, by)
     else:
-        current = spark.table(name).filter(F.col(by).isin(touched)) if by else spark.table(name)
+        current = spark.table(name).filter(one_of(by, touched)) if by else spark.table(name)
     if update is None and insert is None:
         merged = mg.upsert_all(current, df.select(*current.columns), keys)
     else:
@@ -218,15 +253,15 @@ def _touched(current: DataFrame, df: DataFrame, by: str | None) -> DataFrame:
     if by is None:
         return current
     touched = [r[0] for r in df.select(by).distinct().collect()]
-    return current.filter(F.col(by).isin(touched))
+    return current.filter(one_of(by, touched))
 
 
 def _replace_partitions(spark: SparkSession, merged: DataFrame, name: str, by: str | None, path: str | None,
                         keys: Sequence[str], small_partitions: bool = False) -> DataFrame:
+    if by is None and path is None:
+        return save_table(merged, name)
     staged = _stage(spark, merged)
-    if by is None:
-        return save_table(staged, name, path=path or _location(spark, name))
-    return overwrite_partitions(staged, name, [by], keys, small_partitions)
+    return overwrite_partitions(staged, name, [by], keys, small_partitions) if by else save_table(staged, name, path=path)
 
 
 def _stage(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -236,11 +271,6 @@ def _stage(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.read.parquet(folder)
 
 
-def _location(spark: SparkSession, name: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter(F.col("col_name") == "Location").collect()
-    return rows[0].data_type
-
-
 def _sql_literal(v) -> str:
     if v is None:
         return "NULL"
