@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = (
-    "circuits", "constructors", "drivers", "races", "results", "lap_times", "pit_stops", "qualifying",
+    "circuits", "constructors", "drivers", "races", "results", "lap_times", "pit_stops", "qualifying", "status",
 )
 
 
