@@ -163,16 +163,8 @@ def overwrite_partitions_at(df: DataFrame, path: str, by: Sequence[str], keys: S
 
 
 def drop_and_append_partitions(df: DataFrame, name: str, by: str) -> DataFrame:
-    """Drop every partition the rows fall into, then append them."""
-    spark = df.sparkSession
-    if not table_exists(spark, name):
-        return save_table(df, name, partition_by=[by])
-    values = [r[0] for r in df.select(by).distinct().collect()]
-    if values:
-        specs = ", ".join(f"PARTITION (`{by}` = {_sql_literal(v)})" for v in values)
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
-    df.select(*spark.table(name).columns).write.insertInto(name)
-    return spark.table(name)
+    """Drop every partition the rows fall into and append them, as one overwrite of those partitions."""
+    return overwrite_partitions(df, name, [by])
 
 
 def write_merge_schema(df: DataFrame, name: str) -> DataFrame:
@@ -269,11 +261,3 @@ def _stage(spark: SparkSession, df: DataFrame) -> DataFrame:
     folder = context.fresh_folder(spark, "staging")
     df.write.parquet(folder)
     return spark.read.parquet(folder)
-
-
-def _sql_literal(v) -> str:
-    if v is None:
-        return "NULL"
-    if isinstance(v, (int, float)):
-        return str(v)
-    return "'" + str(v).replace("'", "''") + "'"

@@ -72,7 +72,7 @@ def test_results_load_dedupes_upserts_and_leaves_other_partitions(spark, tmp_pat
     table = layer.table("results")
     # The copy for race 5 and driver 2 under a higher result id is dropped.
     assert sorted(r.result_id for r in spark.table(table).collect()) == [10, 11, 20]
-    part = os.path.join(where, "results", "race_range=0")
+    part = os.path.join(catalog.table_location(spark, table).removeprefix("file:"), "race_range=0")
     before = sorted(os.listdir(part))
     ingest.ingest(spark, root, layer, ds.RESULTS, "2021-03-28")
     after = {r.result_id: r for r in spark.table(table).collect()}
