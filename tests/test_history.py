@@ -67,3 +67,12 @@ def test_merge_delete_restore_scenario(spark, tmp_path):
         purged.state_at(t0 + dt.timedelta(days=1))
     with pytest.raises(HistoryError):
         table.state(9)
+
+
+def test_adopted_table_starts_with_its_rows(spark, sf0001):
+    sql = """
+    SELECT driverId AS driver_id, driverRef AS driver_ref, number, code, name.forename || ' ' || name.surname AS name, dob, nationality,
+           CAST(0 AS BIGINT) AS _version, 'CONVERT' AS _operation, 'insert' AS _change
+    FROM drivers WHERE file_date = '2021-04-18'"""
+    changes = history.adopt_parquet(spark, sf0001)
+    assert assert_same_rows(changes, sql, sf0001, drop=("data_source", "file_date", "ingestion_date", "_committed_at")) > 0
