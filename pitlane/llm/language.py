@@ -92,14 +92,14 @@ class LanguageModel:
         return self.languages[best], float(shares[best]), bool(near.any())
 
 
-def fit(profiles: np.ndarray, languages: list[str], steps: int = 250, penalty: float = 1e-5) -> LanguageModel:
+def fit(x: np.ndarray, languages: list[str], steps: int = 250, penalty: float = 1e-5) -> LanguageModel:
     """Logistic regression of every codeword bit, all bits at once, by accelerated gradient descent.
 
-    Languages weigh alike, however many documents each has.
+    ``x`` has a profile and a closing 1 in each row. Languages weigh alike,
+    however many documents each has.
     """
     names, which, n = np.unique(np.array(languages, str), return_inverse=True, return_counts=True)
     code = codewords(len(names))
-    x = np.hstack([profiles, np.ones((len(profiles), 1), np.float32)])
     wanted, share = code[which], (1 / (n[which] * len(names)))[:, None].astype(np.float32)
     weights = ahead = np.zeros((x.shape[1], code.shape[1]), np.float32)
     for step in range(steps if code.shape[1] else 0):
@@ -132,8 +132,11 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Langu
     table = sample.mapInArrow(profiles, "lang string, profile binary").toArrow()
     if not len(table):
         return LanguageModel([], np.zeros((0, 0)), np.zeros((0, 0)))
-    x = np.frombuffer(b"".join(table["profile"].to_pylist()), np.float16).reshape(-1, FEATURES).astype(np.float32)
-    return fit(x, table["lang"].to_pylist())
+    languages, x = table["lang"].to_pylist(), np.ones((len(table), FEATURES + 1), np.float32)
+    for row, profile in zip(x, table["profile"]):  # one by one, so that the sample is in memory once
+        row[:-1] = np.frombuffer(profile.as_buffer(), np.float16)
+    del table
+    return fit(x, languages)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
