@@ -21,7 +21,8 @@ from pitlane.context import checkpoint
 TABLES = 8
 PROJECTIONS = 6
 CELL = 1.5
-PROBES = 64
+#: Of the 729 buckets around a vector's own; half as many find less than nine tenths of the nearest vectors.
+PROBES = 128
 CHUNK_VECTORS = 20_000
 NEIGHBOURS = 5
 QUERY_EVERY = 50

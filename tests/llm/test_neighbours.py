@@ -23,6 +23,16 @@ def test_recall_on_the_tables(spark, sf001):
     assert np.mean([len({*exact(rows, q)} & {*v}) / 5 for q, v in got.items()]) >= 0.9
 
 
+def test_recall_on_larger_tables_and_for_every_row(spark, sf001, sf01):
+    small, large = (spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding") for folder in (sf001, sf01))
+    for vectors, found in ((small, neighbours.nearest(small, small)), (large, neighbours.embedding_neighbours(spark, sf01))):
+        rows = {r["vec_id"]: r["embedding"] for r in vectors.collect()}
+        got: dict = {}
+        for r in found.collect():
+            got.setdefault(r["query_id"], set()).add(r["vec_id"])
+        assert np.mean([len({*exact(rows, q)} & v) / 5 for q, v in got.items()]) >= 0.9
+
+
 def test_equal_vectors_odd_rows_and_chunks(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "CHUNK_VECTORS", 3)
     rng = np.random.default_rng(2)
