@@ -5,13 +5,16 @@ earlier. Only the suffixes that start at anchors are sorted: an anchor is the
 smallest of the hashed grams of some string of that length, so equal strings
 share one. Anchors whose gram is unique are dropped at once; the others are
 sorted with the bytes around them, and every string through an anchor is
-compared with those through its equals.
+compared with those through its equals. Where very many anchors share a gram,
+they are told apart by ever more of the bytes around it, so that no task has
+to hold all strings of a common gram.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +29,12 @@ GRAM = 32
 #: Starts of grams in a string of LENGTH bytes; also the strings that hold a given gram.
 STARTS = LENGTH - GRAM + 1
 BLOCK_ANCHORS = 20_000
+#: Most anchors whose strings one task compares.
+COMMON_ANCHORS = 20_000
 BROADCAST_RUNS = 1_000_000
 RESULT_SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
 _AROUND = STARTS - 1 + LENGTH
+_SUFFIXES = "doc long, tie long, at long, gram long, size long, around binary, low int, high int"
 
 _rng = np.random.default_rng(3)
 _CODES = _rng.integers(0, 2**64, 256, np.uint64)
@@ -86,7 +92,47 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 around = pa.array([padded[a:a + _AROUND] for a in part.tolist()], pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [*(pa.repeat(x, len(part)) for x in (doc, tie)), pa.array(part), pa.array(grams[i:i + BLOCK_ANCHORS]),
-                     pa.repeat(pa.scalar(len(data), pa.int64()), len(part)), around], ["doc", "tie", "at", "gram", "size", "around"])
+                     pa.repeat(pa.scalar(len(data), pa.int64()), len(part)), around,
+                     *(pa.repeat(pa.scalar(x, pa.int32()), len(part)) for x in (0, STARTS - 1))],
+                    ["doc", "tie", "at", "gram", "size", "around", "low", "high"])
+
+
+def _sums(around: pa.Array) -> np.ndarray:
+    """Running hash sums of the bytes around anchors."""
+    data = np.frombuffer(b"".join(around.to_pylist()), np.uint8).reshape(len(around), _AROUND)
+    sums = np.zeros((len(data), _AROUND + 1), np.uint64)
+    np.cumsum(_CODES[data] * _POWERS, axis=1, out=sums[:, 1:])
+    return sums
+
+
+def _halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each anchor twice, with the lower and the upper half of its strings.
+
+    ``gram`` becomes a hash of the bytes that all strings of the half share,
+    ``whole`` one of all their bytes; ``begin`` and ``end`` are what they cover.
+    """
+    for every in batches:
+        for i in range(0, len(every), BLOCK_ANCHORS):
+            batch = every.slice(i, BLOCK_ANCHORS)
+            at, size, low, high = (batch.column(k).to_numpy().astype(np.int64) for k in (2, 4, 6, 7))
+            sums, middle, rows = _sums(batch.column(5)), (low + high + 1) // 2, np.arange(len(batch))
+
+            def hashed(start: np.ndarray, stop: np.ndarray, *more: np.ndarray) -> np.ndarray:
+                h = _mix((sums[rows, stop] - sums[rows, start]) * _INVERSE[start])
+                for x in more:
+                    h = _mix(h ^ _mix((x + 1).astype(np.uint64) * np.uint64(_BASE)))
+                return h.view(np.int64)
+
+            for a, b in ((low, middle - 1), (middle, high)):
+                first, last = np.maximum(a, STARTS - 1 - at), np.minimum(b, size - LENGTH - at + STARTS - 1)
+                real = first <= last
+                a, b, first, last = (np.where(real, x, 0) for x in (a, b, first, last))
+                begin = at - (STARTS - 1) + first
+                new = [*batch.columns[:3], pa.array(hashed(b, a + LENGTH, a, b)), *batch.columns[4:6], pa.array(a.astype(np.int32)),
+                       pa.array(b.astype(np.int32)), pa.array(hashed(first, last + LENGTH, a, b, first, last)), pa.array(begin),
+                       pa.array(begin + last - first + LENGTH)]
+                names = ["doc", "tie", "at", "gram", "size", "around", "low", "high", "whole", "begin", "end"]
+                yield pa.RecordBatch.from_arrays(new, names).filter(pa.array(real))
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,13 +145,12 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for i in range(0, len(whole), BLOCK_ANCHORS):
             batch = whole.slice(i, BLOCK_ANCHORS)
-            doc, tie, at, gram, size = (batch.column(k).to_numpy() for k in range(5))
-            around = np.frombuffer(b"".join(batch.column(5).to_pylist()), np.uint8).reshape(len(doc), _AROUND)
-            sums = np.zeros((len(doc), _AROUND + 1), np.uint64)
-            np.cumsum(_CODES[around] * _POWERS, axis=1, out=sums[:, 1:])
+            doc, tie, at, gram, size, low, high = (batch.column(k).to_numpy() for k in (0, 1, 2, 3, 4, 6, 7))
+            sums = _sums(batch.column(5))
             strings = _mix((sums[:, LENGTH:] - sums[:, :STARTS]) * _INVERSE ^ _mix(gram.view(np.uint64))[:, None])
             start = at[:, None] - (STARTS - 1) + np.arange(STARTS)
             real = (start >= 0) & (start + LENGTH <= size[:, None])
+            real &= (np.arange(STARTS) >= low[:, None]) & (np.arange(STARTS) <= high[:, None])
             rows = np.nonzero(real)[0]
             if gram[0] != open_gram:
                 seen, places = seen[:0], places[:, :0]
@@ -147,6 +192,30 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
 
 
+def tell_apart(common: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal the anchors of common grams into groups that a task can compare; also the runs found on the way.
+
+    The strings of each anchor are halved until few anchors share the bytes
+    that a half has in common. Halves that are equal as a whole need no
+    comparison: all but the earliest are runs.
+    """
+    place, groups, runs = F.struct("doc", "tie", "at"), [], []
+    rows = common
+    for _ in range((STARTS - 1).bit_length()):
+        rows = checkpoint(rows.mapInArrow(_halves, f"{_SUFFIXES}, whole long, begin long, end long"), "halves")
+        equal = rows.groupBy("whole").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter(F.col("n") > COMMON_ANCHORS)
+        rows = rows.join(F.broadcast(checkpoint(equal.drop("n"), "equal-halves")), "whole", "left")
+        later = F.coalesce(F.col("first") != place, F.lit(False))
+        runs.append(rows.filter(later).select("doc", "tie", "begin", "end"))
+        rows = rows.filter(~later).select(common.columns)
+        crowded = checkpoint(rows.groupBy("gram").count().filter(F.col("count") > COMMON_ANCHORS).select("gram"), "crowded")
+        groups.append(rows.join(F.broadcast(crowded), "gram", "left_anti").select(common.columns))
+        rows = rows.join(F.broadcast(crowded), "gram", "left_semi").select(common.columns)
+        if crowded.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, [*groups, rows]), reduce(DataFrame.unionByName, runs)
+
+
 def repeated_runs(texts: DataFrame) -> DataFrame:
     """Runs of bytes (doc, tie, begin, end) that also stand earlier; texts are ordered by doc and tie.
 
@@ -162,12 +231,17 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
 
     found = rest.select(*key, "text").mapInArrow(_anchor_rows, "doc long, tie long, at long, gram long")
     shared = found.withColumn("n", F.count("*").over(Window.partitionBy("gram"))).filter("n > 1")
-    shared = checkpoint(shared.groupBy(key).agg(F.collect_set("at").alias("places")), "shared-anchors")
+    common = F.col("n") > COMMON_ANCHORS
+    shared = checkpoint(shared.groupBy(key).agg(F.collect_set(F.when(~common, F.col("at"))).alias("places"),
+                                                F.collect_set(F.when(common, F.col("at"))).alias("common")), "shared-anchors")
     concerned = rest.join(broadcast_if_small(shared.select(key), "concerned"), key, "left_semi").join(shared, key)
-    suffixes = concerned.select(*key, "text", "places").mapInArrow(
-        _surroundings, "doc long, tie long, at long, gram long, size long, around binary")
+    around = lambda places: concerned.filter(F.size(places) > 0).select(*key, "text", places).mapInArrow(_surroundings, _SUFFIXES)
+    suffixes, runs = around("places"), copies
+    if not shared.filter(F.size("common") > 0).isEmpty():
+        groups, found = tell_apart(around("common"))
+        suffixes, runs = suffixes.unionByName(groups), runs.unionByName(found)
     dealt = suffixes.repartition("gram").sortWithinPartitions("gram", *key, "at")
-    return dealt.mapInArrow(_repeated, "doc long, tie long, begin long, end long").unionByName(copies)
+    return dealt.mapInArrow(_repeated, "doc long, tie long, begin long, end long").unionByName(runs)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

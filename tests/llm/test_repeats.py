@@ -41,8 +41,9 @@ def made_up_texts(rng: random.Random) -> list:
 
 
 def test_equals_search_for_every_string(spark, monkeypatch):
-    for seed, block in ((1, 20_000), (2, 7)):
+    for seed, block, common in ((1, 20_000, 20_000), (2, 7, 20_000), (3, 20_000, 4)):
         monkeypatch.setattr(repeats, "BLOCK_ANCHORS", block)
+        monkeypatch.setattr(repeats, "COMMON_ANCHORS", common)
         texts = dict(enumerate(made_up_texts(random.Random(seed))))
         docs = spark.createDataFrame([(i, t, "clash") for i, t in texts.items()], "doc_id long, text string, tie string")
         got = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in repeats.without_repeats(docs).collect()}
@@ -55,3 +56,20 @@ def test_rows_without_or_with_repeated_ids(spark):
     got = sorted((r["doc_id"] or 0, r["n_bytes"], r["n_removed"]) for r in repeats.without_repeats(docs).collect())
     assert got[:2] == [(0, 150, 0), (1, 150, 150)] and got[-1] == (3, 151, 150) and len(got) == 6
     assert repeats.without_repeats(docs.limit(0)).count() == 0
+
+
+def test_no_task_compares_all_strings_of_a_common_line(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "COMMON_ANCHORS", 20)
+    largest, compare = [], type(spark.range(0)).sortWithinPartitions
+
+    def watched(rows, *columns):
+        largest.append(rows.groupBy("gram").count().agg({"count": "max"}).first()[0])
+        return compare(rows, *columns)
+
+    monkeypatch.setattr(type(spark.range(0)), "sortWithinPartitions", watched)
+    rng, line = random.Random(4), "a line of sixty bytes that stands in each of these documents"
+    other = lambda: "".join(rng.choices("abcdefgh ", k=150))
+    texts = {i: other() + line + other() for i in range(200)} | {i: other() + line * 3 + other() for i in range(200, 260)}
+    got = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"])
+           for r in repeats.without_repeats(spark.createDataFrame([*texts.items()], "doc_id long, text string")).collect()}
+    assert got == brute(texts) and largest and max(largest) <= 20
