@@ -3,7 +3,9 @@
 Texts become templates in which numbers, capitalised names and units are typed
 placeholders. Windows of template words are joined by hash, and what fills the
 placeholders must then agree: one filler of the item always stands for the
-same filler in the document. Only DataFrame functions are used.
+same filler in the document. Windows of the plain words in lower case are joined
+too, as names cannot be told in a copy without capitals. Only DataFrame
+functions are used.
 """
 
 from __future__ import annotations
@@ -41,26 +43,29 @@ def template(text: Column) -> Column:
     return words(F.regexp_replace(text, r"\b\p{Lu}\p{Ll}+", NAME))
 
 
-def windows(of: str, size: int = WINDOW) -> Column:
-    """A hash for every run of ``size`` words of a column; null where there are fewer."""
-    starts = F.when(F.size(of) >= size, F.sequence(F.lit(1), F.size(of) - (size - 1)))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(of, i, size)))
+def windows(of: str, plain: bool, size: int = WINDOW) -> Column:
+    """Place and hash of every run of ``size`` words of a column; those of plain words differ from those of templates."""
+    starts = F.when(F.size(of) >= size, F.sequence(F.lit(0), F.size(of) - size)).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(of, i + 1, size), F.lit(plain)).alias("window")))
 
 
 def item_windows(benchmark: DataFrame) -> DataFrame:
-    """The templates' windows of every item, with the item's words and the number of its windows.
+    """The windows of every item's template and plain words, with the item's words and the starts that its share counts.
 
-    Windows with fewer than ``LEAST_LITERALS`` real words are left out, as
-    unrelated texts share them. Items shorter than a window have none.
+    Template windows with fewer than ``LEAST_LITERALS`` real words are left
+    out, as unrelated texts share them. The share counts the starts of the
+    others, or all starts where there are none. Items shorter than a window
+    have none.
     """
     items = benchmark.filter("item_id IS NOT NULL").select("item_id", bare("text").alias("text")).distinct()
     items = items.select("item_id", words(F.col("text")).alias("item_words"), template(F.col("text")).alias("template"))
-    rows = items.select("*", F.posexplode(windows("template")).alias("item_at", "window"))
-    here = F.slice("template", F.col("item_at") + 1, WINDOW)
-    literal = F.size(F.filter(here, lambda w: ~F.regexp_replace(w, f"[{NUMBER}{NAME}{UNIT}]", "").isin("")))
-    rows = rows.filter(literal >= LEAST_LITERALS)
-    sizes = rows.groupBy("item_id").agg(F.countDistinct("item_at").alias("item_windows"))
-    return rows.join(sizes, "item_id")
+    literal = lambda w: ~F.regexp_replace(w, f"[{NUMBER}{NAME}{UNIT}]", "").isin("")
+    telling = F.filter(windows("template", False), lambda w: F.size(F.filter(F.slice("template", w["at"] + 1, WINDOW), literal)) >= LEAST_LITERALS)
+    items = items.withColumns({"telling": telling, "every": windows("item_words", True)})
+    items = items.withColumn("counted", F.when(F.size("telling") > 0, F.col("telling.at")).otherwise(F.col("every.at")))
+    rows = [items.select("item_id", "item_words", "template", "counted", F.lit(plain).alias("plain"), F.inline(of))
+            for plain, of in ((False, "telling"), (True, "every"))]
+    return rows[0].unionByName(rows[1]).withColumnRenamed("at", "item_at")
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
@@ -73,13 +78,14 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHAR
     """
     docs = docs.filter("doc_id IS NOT NULL").select("doc_id", "text")
     known = broadcast_if_small(item_windows(benchmark), "item-windows")
-    found = docs.select("doc_id", template(bare(F.col("text"))).alias("template"))
-    found = found.select("doc_id", F.posexplode(windows("template")).alias("doc_at", "window"))
-    found = found.join(known.select("window", "item_id", "item_at"), "window")
-    met = found.groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift")).agg(
+    found = docs.select("doc_id", bare(F.col("text")).alias("text"))
+    found = found.select("doc_id", template(F.col("text")).alias("template"), words(F.col("text")).alias("words"))
+    found = found.select("doc_id", F.inline(F.concat(windows("template", False), windows("words", True))))
+    found = found.join(known.select("window", "item_id", "item_at", "plain"), "window")
+    met = found.groupBy("doc_id", "item_id", "plain", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.collect_set("item_at").alias("starts"))
     met = broadcast_if_small(met, "template-matches")
-    items = known.groupBy("item_id", "item_words", "template", "item_windows").agg(F.lit(1)).drop("1")
+    items = known.select("item_id", "item_words", "template", "counted").distinct()
     texts = docs.join(met, "doc_id").select("doc_id", "item_id", "shift", "starts", words(bare(F.col("text"))).alias("doc_words"))
     texts = texts.join(items, "item_id")
 
@@ -89,7 +95,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHAR
         F.get("item_words", i).alias("item"), F.get("doc_words", i + F.col("shift")).alias("doc"))))
     checked = texts.withColumn("slots", pairs).filter(F.size("slots") == F.size(F.array_distinct("slots.item")))
     exact = F.forall("slots", lambda s: s["item"].eqNullSafe(s["doc"]))
-    share = F.size(F.array_distinct(F.flatten(F.collect_list("starts")))) / F.first("item_windows")
+    share = F.size(F.array_intersect(F.flatten(F.collect_list("starts")), F.first("counted"))) / F.size(F.first("counted"))
     return (checked.groupBy("doc_id", "item_id")
             .agg(share.alias("share"), F.bool_and(exact).alias("exact"), F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots"))
             .filter(F.col("share") >= least_share))

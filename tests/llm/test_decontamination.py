@@ -32,5 +32,11 @@ def test_every_planted_passage_of_the_tables_is_found(spark, sf001):
     assert want and got == want
 
 
+def test_copies_in_another_case_are_found(spark):
+    item = "Yesterday Maria Lopez met Peter Braun in Vienna and Bruno Kraus in Graz before Anna Weber left Linz for Rome."
+    got = found(spark, ["so " + item.lower(), item.upper() + " YES", item], [(1, item)])
+    assert {i: (r["share"], r["exact"]) for i, r in got.items()} == {0: (1, True), 1: (1, True), 2: (1, True)}
+
+
 def test_empty_tables(spark):
     assert found(spark, ["some text"], ()) == {} == found(spark, [])
