@@ -19,6 +19,9 @@ WINDOW = 8
 LEAST_LITERALS = 4
 LEAST_SHARE = 0.3
 
+#: A letter of a script that puts no spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
 NUMBER, NAME, UNIT = "#", "@", "~"
 #: Words that count as a unit after a number.
 UNITS = ("km", "m", "cm", "mm", "kg", "g", "mg", "l", "ml", "s", "ms", "min", "h", "km/h", "mph", "mi", "ft", "in", "lb", "lbs", "oz",
@@ -27,8 +30,9 @@ UNITS = ("km", "m", "cm", "mm", "kg", "g", "mg", "l", "ml", "s", "ms", "min", "h
 
 
 def bare(text: Column) -> Column:
-    """The text without punctuation; its words keep their places."""
-    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}\s]+", ""))
+    """The text without punctuation; its words keep their places. Letters of scripts without spaces are words."""
+    text = F.regexp_replace(text, r"[^\p{L}\p{N}\s]+", "")
+    return F.trim(F.regexp_replace(text, f"({UNSPACED})", " $1 "))
 
 
 def words(text: Column) -> Column:
@@ -54,14 +58,15 @@ def item_windows(benchmark: DataFrame) -> DataFrame:
 
     Template windows with fewer than ``LEAST_LITERALS`` real words are left
     out, as unrelated texts share them. The share counts the starts of the
-    others, or all starts where there are none. Items shorter than a window
-    have none.
+    others, or all starts where there are none. An item shorter than a window
+    has one window of all its plain words, so only its exact words match.
     """
-    items = benchmark.filter("item_id IS NOT NULL").select("item_id", bare("text").alias("text")).distinct()
+    items = benchmark.filter("item_id IS NOT NULL").select("item_id", bare("text").alias("text")).filter("text != ''").distinct()
     items = items.select("item_id", words(F.col("text")).alias("item_words"), template(F.col("text")).alias("template"))
     literal = lambda w: ~F.regexp_replace(w, f"[{NUMBER}{NAME}{UNIT}]", "").isin("")
     telling = F.filter(windows("template", False), lambda w: F.size(F.filter(F.slice("template", w["at"] + 1, WINDOW), literal)) >= LEAST_LITERALS)
-    items = items.withColumns({"telling": telling, "every": windows("item_words", True)})
+    every = F.coalesce(*(F.when(F.size("item_words") == n, windows("item_words", True, n)) for n in range(1, WINDOW)), windows("item_words", True))
+    items = items.withColumns({"telling": telling, "every": every})
     items = items.withColumn("counted", F.when(F.size("telling") > 0, F.col("telling.at")).otherwise(F.col("every.at")))
     rows = [items.select("item_id", "item_words", "template", "counted", F.lit(plain).alias("plain"), F.inline(of))
             for plain, of in ((False, "telling"), (True, "every"))]
@@ -72,15 +77,16 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHAR
     """One row for each benchmark item found in a document.
 
     ``share`` is the part of the item's windows found with agreeing fillers,
-    ``exact`` says whether all fillers are the item's own. Texts that are null
-    or shorter than a window, and rows without an id, match nothing. Documents
-    that repeat an id count as one.
+    ``exact`` says whether all fillers are the item's own. Null texts and
+    rows without an id match nothing. Documents that repeat an id count as one.
     """
     docs = docs.filter("doc_id IS NOT NULL").select("doc_id", "text")
     known = broadcast_if_small(item_windows(benchmark), "item-windows")
+    short = [r[0] for r in known.select(F.size("item_words")).distinct().collect() if r[0] < WINDOW]
     found = docs.select("doc_id", bare(F.col("text")).alias("text"))
     found = found.select("doc_id", template(F.col("text")).alias("template"), words(F.col("text")).alias("words"))
-    found = found.select("doc_id", F.inline(F.concat(windows("template", False), windows("words", True))))
+    found = found.select("doc_id", F.inline(F.concat(
+        windows("template", False), *(windows("words", True, n) for n in (WINDOW, *short)))))
     found = found.join(known.select("window", "item_id", "item_at", "plain"), "window")
     met = found.groupBy("doc_id", "item_id", "plain", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.collect_set("item_at").alias("starts"))
@@ -89,7 +95,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHAR
     texts = docs.join(met, "doc_id").select("doc_id", "item_id", "shift", "starts", words(bare(F.col("text"))).alias("doc_words"))
     texts = texts.join(items, "item_id")
 
-    covered = F.array_distinct(F.flatten(F.transform("starts", lambda s: F.sequence(s, s + (WINDOW - 1)))))
+    covered = F.array_distinct(F.flatten(F.transform("starts", lambda s: F.sequence(s, F.least(s + WINDOW, F.size("item_words")) - 1))))
     slots = F.filter(covered, lambda i: F.get("template", i).rlike(f"[{NUMBER}{NAME}{UNIT}]"))
     pairs = F.array_distinct(F.transform(slots, lambda i: F.struct(
         F.get("item_words", i).alias("item"), F.get("doc_words", i + F.col("shift")).alias("doc"))))

@@ -38,5 +38,12 @@ def test_copies_in_another_case_are_found(spark):
     assert {i: (r["share"], r["exact"]) for i, r in got.items()} == {0: (1, True), 1: (1, True), 2: (1, True)}
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    items = [(1, "What is the capital of France?"), (2, "日本で一番高い山は何ですか"), (3, "12 34 56 78 90 11 22 33 44 55"), (4, "?!")]
+    texts = ["Q: what is the capital of France? Paris.", "What is the capital of Spain?", "問題:日本で一番高い山は何ですか。富士山", "日本の山",
+             "then 12 34 56 78 90 11 22 33 44 55 came", "10 20 30 40 50 60 70 80 90 99", "!"]
+    assert {i: r["item_id"] for i, r in found(spark, texts, items).items()} == {0: 1, 2: 2, 4: 3}
+
+
 def test_empty_tables(spark):
     assert found(spark, ["some text"], ()) == {} == found(spark, [])
