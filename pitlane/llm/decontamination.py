@@ -18,6 +18,8 @@ from pitlane.llm.sizes import broadcast_if_small
 WINDOW = 8
 LEAST_LITERALS = 4
 LEAST_SHARE = 0.3
+#: So many words in a row are a leak, whatever their share of the item; letters that count as words count half.
+LONG_RUN = 13
 
 #: A letter of a script that puts no spaces between words.
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
@@ -74,7 +76,7 @@ def item_windows(benchmark: DataFrame) -> DataFrame:
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
-    """One row for each benchmark item found in a document.
+    """One row for each benchmark item of which a document has ``least_share``, or ``LONG_RUN`` words in a row.
 
     ``share`` is the part of the item's windows found with agreeing fillers,
     ``exact`` says whether all fillers are the item's own. Null texts and
@@ -96,15 +98,21 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHAR
     texts = texts.join(items, "item_id")
 
     covered = F.array_distinct(F.flatten(F.transform("starts", lambda s: F.sequence(s, F.least(s + WINDOW, F.size("item_words")) - 1))))
-    slots = F.filter(covered, lambda i: F.get("template", i).rlike(f"[{NUMBER}{NAME}{UNIT}]"))
+    texts = texts.withColumn("covered", covered)
+    slots = F.filter("covered", lambda i: F.get("template", i).rlike(f"[{NUMBER}{NAME}{UNIT}]"))
     pairs = F.array_distinct(F.transform(slots, lambda i: F.struct(
         F.get("item_words", i).alias("item"), F.get("doc_words", i + F.col("shift")).alias("doc"))))
     checked = texts.withColumn("slots", pairs).filter(F.size("slots") == F.size(F.array_distinct("slots.item")))
+    weight = lambda i: F.when(F.get("template", i).rlike(UNSPACED), 1).otherwise(2)
+    run = lambda i: F.aggregate(F.sequence(i, i + (2 * LONG_RUN - 1)), F.lit(0), lambda n, k: F.when(
+        (n < 0) | (n >= 2 * LONG_RUN), n).when(F.array_contains("covered", k), n + weight(k)).otherwise(-1))
+    long = F.exists("covered", lambda i: run(i) >= 2 * LONG_RUN)
     exact = F.forall("slots", lambda s: s["item"].eqNullSafe(s["doc"]))
     share = F.size(F.array_intersect(F.flatten(F.collect_list("starts")), F.first("counted"))) / F.size(F.first("counted"))
     return (checked.groupBy("doc_id", "item_id")
-            .agg(share.alias("share"), F.bool_and(exact).alias("exact"), F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots"))
-            .filter(F.col("share") >= least_share))
+            .agg(share.alias("share"), F.bool_and(exact).alias("exact"), F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots"),
+                 F.bool_or(long).alias("long"))
+            .filter((F.col("share") >= least_share) | F.col("long")).drop("long"))
 
 
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

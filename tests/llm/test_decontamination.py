@@ -45,5 +45,11 @@ def test_short_items_and_scripts_without_spaces_are_found(spark):
     assert {i: r["item_id"] for i, r in found(spark, texts, items).items()} == {0: 1, 2: 2, 4: 3}
 
 
+def test_long_runs_of_long_items_are_found(spark):
+    item = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(300)]
+    texts = [" ".join(["so", *item[a:b], "end"]) for a, b in ((100, 113), (100, 112), (280, 300))]
+    assert set(found(spark, texts, [(1, " ".join(item))])) == {0, 2}
+
+
 def test_empty_tables(spark):
     assert found(spark, ["some text"], ()) == {} == found(spark, [])
