@@ -5,6 +5,10 @@ key: digits by digits, letters by letters of the same case and script, given
 names by names of the same gender. The choice is a keyed permutation of all
 strings of that format. Equal entities therefore get equal surrogates in every
 document, different ones never collide, and no table of entities is needed.
+
+A personal name is found by a known given name or a title before it; the
+surname is then replaced in the whole text. Names without either, in small or
+capital letters only, or with a given name that is not in the list, stay.
 """
 
 from __future__ import annotations
@@ -12,11 +16,14 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitlane.llm.given_names import GIVEN_NAMES
+
 KEY = "replace this key by a secret of your own"
 ROUNDS = 8
 
@@ -25,20 +32,10 @@ RESULT_SCHEMA = "text string, entities array<struct<start: int, kind: string, su
 #: Characters are replaced within their class; all others stay.
 CLASSES = ("0123456789", "aeiou", "AEIOU", "bcdfghjklmnpqrstvwxyz", "BCDFGHJKLMNPQRSTVWXYZ", "аеиоуыэюя", "АЕИОУЫЭЮЯ",
            "бвгджзклмнпрстфхцчшщ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ", "αεηιουω", "ΑΕΗΙΟΥΩ", "βγδζθκλμνξπρστφχψ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ")
-#: Given names by gender and script.
-GIVEN_NAMES = (
-    ("Adam", "Carlos", "Daniel", "David", "Hans", "James", "Jean", "John", "José", "Lukas", "Michael", "Paul", "Peter", "Pierre",
-     "Robert", "Thomas", "William"),
-    ("Anna", "Carmen", "Claire", "Elizabeth", "Emma", "Julia", "Karen", "Laura", "Linda", "Maria", "Marie", "Mary", "Patricia",
-     "Sarah", "Sofia", "Susan", "Ursula"),
-    ("Александр", "Дмитрий", "Иван", "Михаил", "Сергей"),
-    ("Анна", "Елена", "Мария", "Наталья", "Ольга"),
-)
 #: Titles that a surname follows.
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora", "Sr", "Sra")
 
 _CLASS_OF = {c: letters for letters in CLASSES for c in letters}
-_NAMES_OF = {name: names for names in GIVEN_NAMES for name in names}
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _KINDS = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in {
     "email": r"[\w.+%-]{1,64}@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}",
@@ -52,8 +49,10 @@ _KINDS = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in {
 }.items()))
 _NAME_WORD = r"[^\W\d_a-zа-я]\w*(?:[-'’]\w+)*"
 _TITLED = re.compile(rf"\b(?:{'|'.join(TITLES)})\.? (?P<titled>{_NAME_WORD})")
-_GIVEN = re.compile(rf"\b(?P<given>{'|'.join(_NAMES_OF)})\b(?: (?P<surname>{_NAME_WORD}))?")
-_TRIGGERS, _NOT_WORD = {*TITLES, *_NAMES_OF}, re.compile(r"\W+")
+_CAPITALISED = re.compile(r"\b[^\W\d_a-zа-я]\w*")
+#: After a given name, perhaps with initials between.
+_SURNAME = re.compile(rf"(?: [^\W\d_a-zа-я]\.)* (?P<surname>{_NAME_WORD})")
+_NOT_WORD = re.compile(r"\W+")
 #: What is kept as it is: prefixes that tell the format, and a mail address's last label.
 _FIXED = {"phone": re.compile(r"\+\d{1,3}(?=\D)"), "access_key": re.compile("AKIA|ASIA"), "secret": re.compile(r"\w+(?:-\w+)?[=:] ?"),
           "email": re.compile(r"\.[^.]+$"), "iban": re.compile("^[A-Z]{2}")}
@@ -101,24 +100,31 @@ def address(key: bytes, entity: str) -> str:
     return ".".join(map(str, permute(key, "ip", [int(x) for x in entity.split(".")], [256] * 4)))
 
 
-def given_name(key: bytes, entity: str) -> str:
-    """A name of the same gender and script; the names are shuffled in a circle, so none stays."""
-    circle = sorted(_NAMES_OF[entity], key=lambda name: _number(key, "given", name))
-    return circle[(circle.index(entity) + 1) % len(circle)]
+@lru_cache(maxsize=4)
+def given_names(key: bytes, groups: tuple[tuple[str, ...], ...]) -> dict[str, str]:
+    """For each name another of its group; a group is shuffled in a circle, so none stays. Names count in their first group."""
+    new: dict[str, str] = {}
+    for names in groups:
+        circle = sorted({*names} - new.keys(), key=lambda name: _number(key, "given", name))
+        new |= zip(circle, circle[1:] + circle[:1]) if len(circle) > 1 else ((name, alike(key, "given_name", name)) for name in circle)
+    return new
 
 
-def replacer(key: str) -> Callable[[str | None], tuple[str | None, list[tuple[int, str, str]]]]:
+def replacer(key: str, groups: tuple[tuple[str, ...], ...] = GIVEN_NAMES) -> Callable[[str | None], tuple[str | None, list[tuple[int, str, str]]]]:
     """A function from a text to the text with surrogates, and their places in it."""
     secret = hashlib.blake2b(key.encode(), digest_size=32).digest()
+    new_given = given_names(secret, groups)
+    triggers = {*TITLES, *new_given}
 
     def replace(text: str | None) -> tuple[str | None, list[tuple[int, str, str]]]:
         if not text:
             return text, []
         found = [(m.start(), m.end(), m.lastgroup) for m in _KINDS.finditer(text)]
-        if not _TRIGGERS.isdisjoint(_NOT_WORD.split(text)):
-            given = [(m.start("given"), m.end("given"), "given_name") for m in _GIVEN.finditer(text)]
-            surnames = {m["titled"] for m in _TITLED.finditer(text)} | {m["surname"] for m in _GIVEN.finditer(text)}
-            surnames -= {None, *_NAMES_OF, *TITLES}
+        if not triggers.isdisjoint(_NOT_WORD.split(text)):
+            given = [(m.start(), m.end(), "given_name") for m in _CAPITALISED.finditer(text) if m[0] in new_given]
+            surnames = {m["titled"] for m in _TITLED.finditer(text)}
+            surnames |= {m["surname"] for _, end, _ in given if (m := _SURNAME.match(text, end))}
+            surnames -= triggers
             later = [(m.start(), m.end(), "surname") for m in re.finditer(_NAME_WORD, text) if m[0] in surnames]
             found = sorted(found + given + later)
         parts, entities, end, length = [], [], 0, 0
@@ -126,7 +132,7 @@ def replacer(key: str) -> Callable[[str | None], tuple[str | None, list[tuple[in
             if start < end:
                 continue
             entity = text[start:stop]
-            new = (address(secret, entity) if kind == "ip" else given_name(secret, entity) if kind == "given_name"
+            new = (address(secret, entity) if kind == "ip" else new_given[entity] if kind == "given_name"
                    else alike(secret, kind, entity))
             parts += [text[end:start], new]
             length += start - end
@@ -137,16 +143,21 @@ def replacer(key: str) -> Callable[[str | None], tuple[str | None, list[tuple[in
     return replace
 
 
-def pseudonymise(docs: DataFrame, key: str = KEY) -> DataFrame:
+def pseudonymise(docs: DataFrame, key: str = KEY, names: DataFrame | None = None) -> DataFrame:
     """``docs`` with surrogates in ``text``, and the column ``entities`` (start, kind, surrogate).
 
     Null and empty texts stay as they are. All other columns are kept, but a
-    column named ``entities`` is replaced.
+    column named ``entities`` is replaced. ``names`` has the given names to
+    look for (name, gender, script), in place of ``GIVEN_NAMES``.
     """
+    groups = GIVEN_NAMES
+    if names is not None:
+        rows = names.filter("name IS NOT NULL").groupBy("gender", "script").agg(F.sort_array(F.collect_set("name")).alias("names"))
+        groups = tuple(tuple(r["names"]) for r in rows.orderBy("gender", "script").collect())
 
     @F.pandas_udf(RESULT_SCHEMA)
     def replaced(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([*map(replacer(key), texts)], columns=["text", "entities"])
+        return pd.DataFrame([*map(replacer(key, groups), texts)], columns=["text", "entities"])
 
     found = docs.drop("entities").withColumn("text", replaced(F.col("text").cast("string")))
     return found.withColumns({"entities": F.col("text.entities"), "text": F.col("text.text")})
