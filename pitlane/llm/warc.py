@@ -154,4 +154,5 @@ def page_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     number = lambda c: F.regexp_extract(c, r":(-?\d+)>$", 1).cast("long")
     return captures(records).select(
         number("capture").alias("page_id"), "response.payload_bytes", "response.payload_digest",
-        F.col("response.type").alias("record_type"), number("response.refers_to").alias("refers_to"))
+        F.col("response.type").alias("record_type"), number("response.refers_to").alias("refers_to"),
+        F.col("request.record_id").alias("request_id"), F.col("metadata.record_id").alias("metadata_id"))

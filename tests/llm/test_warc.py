@@ -32,6 +32,12 @@ def test_records_are_joined_either_way(spark):
     assert got == {"a": ("b", None), "c": (None, "d"), "f": (None, None)}
 
 
+def test_pages_come_with_their_request_and_metadata(spark, sf0001):
+    rows = warc.page_captures(spark, sf0001).collect()
+    assert rows and all((r["request_id"], r["metadata_id"]) == tuple(f"<urn:capture:{kind}:{r['page_id']}>" for kind in ("request", "metadata"))
+                        for r in rows)
+
+
 def test_empty_table(spark):
     folder = fresh_folder(spark, "test-warc")
     warc.write_captures(spark.createDataFrame([], "page_id long, url string, html string"), folder)
