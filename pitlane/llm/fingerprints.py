@@ -17,6 +17,8 @@ from pitlane.context import checkpoint, session_conf
 from pitlane.llm.ordering import numbered
 
 SAMPLES = 32
+#: Samples for which a term draws one common rate; their steps are drawn apart.
+SHARING = 4
 #: Bits of a hash that make one uniform variate.
 BITS = 21
 
@@ -27,27 +29,26 @@ def uniform(bits: Column, place: int) -> Column:
     return (part.cast("double") + 0.5) * F.lit(2.0**-BITS)
 
 
-def sample(term: Column, log_weight: Column, number: int) -> Column:
-    """What a term of a logarithmic weight bids for a sample; the least bid of a text wins.
-
-    The bid depends on nothing but the term and the step below its weight, so
-    equal least bids are equal samples.
-    """
-    steps, rates = F.xxhash64(F.lit(number), term), F.xxhash64(term, F.lit(number))
-    step = -F.log(uniform(steps, 0) * uniform(steps, 1))
-    rate = -F.log(uniform(rates, 0) * uniform(rates, 1))
-    shift = (uniform(steps, 2) + F.lit(2.0**-BITS) * (uniform(rates, 2) - 0.5))
-    return F.log(rate) - step * (F.floor(log_weight / step + shift) - shift + 1)
-
-
 def fingerprints(terms: DataFrame, keys: list[str], term: str, weights: list[str]) -> DataFrame:
     """The keys and, for every column of weights, the fingerprint of the terms so weighted, under the column's name.
 
-    A term stands once per key. Terms without a positive weight take no part;
-    without any, a fingerprint equals that of every other empty text.
+    A term stands once per key. For each sample a term bids a number that
+    depends on nothing but the term and a step below its weight; the least bid
+    of a text wins, so equal least bids are equal samples. Terms without a
+    positive weight take no part; without any, a fingerprint equals that of
+    every other empty text.
     """
-    bids = terms.select(*keys, F.col(term).alias("term"), *(F.log(F.col(w).cast("double")).alias(w) for w in weights))
-    least = bids.groupBy(*keys).agg(*(F.min(sample(F.col("term"), F.col(w), i)).alias(f"{w} {i}") for w in weights for i in range(SAMPLES)))
+    gamma = lambda bits: -F.log(uniform(bits, 0) * uniform(bits, 1))
+    bits = lambda kind, i: F.xxhash64(F.lit(kind), "term", F.lit(i))
+    logs = [F.log(F.col(w).cast("double")).alias(w) for w in weights]
+    bids = terms.select(*keys, F.col(term).alias("term"), *logs)
+    bids = bids.select("*", *(F.log(gamma(bits(0, i))).alias(f"rate {i}") for i in range(SAMPLES // SHARING)))
+
+    def bid(i: int, log_weight: str) -> Column:
+        step, shift = gamma(bits(1, i)), uniform(bits(1, i), 2)
+        return F.col(f"rate {i // SHARING}") - step * (F.floor(F.col(log_weight) / step + shift) - shift + 1)
+
+    least = bids.groupBy(*keys).agg(*(F.min(bid(i, w)).alias(f"{w} {i}") for w in weights for i in range(SAMPLES)))
     return least.select(*keys, *(F.array(*(F.hash(f"{w} {i}") for i in range(SAMPLES))).alias(w) for w in weights))
 
 
@@ -73,8 +74,8 @@ def spell(fingerprint: str) -> Column:
 
 
 def following(docs: DataFrame) -> DataFrame:
-    """Every doc_id with the next smaller one (``next_id``); the greatest follows the smallest."""
-    placed = checkpoint(numbered(docs.select("doc_id"), F.col("doc_id").desc()), "places")
+    """Every row of ``docs`` with the next smaller doc_id (``next_id``); the greatest follows the smallest."""
+    placed = checkpoint(numbered(docs, F.col("doc_id").desc()), "places")
     before = F.when(F.col("position") == 1, F.lit(placed.count())).otherwise(F.col("position") - 1)
     return placed.join(placed.select(F.col("doc_id").alias("next_id"), before.alias("position")), "position").drop("position")
 
@@ -91,22 +92,33 @@ def edit_likeness(docs: DataFrame) -> DataFrame:
     docs = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     if not docs.groupBy("doc_id").count().filter("count > 1").isEmpty():
         docs = checkpoint(docs.groupBy("doc_id").agg(F.max("text").alias("text")), "distinct-documents")
-    third = F.floor(F.length("text") / 3).cast("int")
-    edited = F.concat(F.substr("text", F.lit(1), F.length("text") - third), F.substr("next_text", F.lit(1), third))
-    pairs = docs.join(following(docs), "doc_id").join(docs.select(F.col("doc_id").alias("next_id"), F.col("text").alias("next_text")), "next_id")
-    pairs = pairs.select("next_id", "doc_id", "text", edited.alias("edited"))
-    keys = ["next_id", "doc_id"]
-    prints = fingerprints(word_weights(pairs, keys, ["text", "edited"]), keys, "term", ["text", "edited"])
-    facts = pairs.select(*keys, F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
-    # A task's words take far more memory than the texts that adaptive execution would join into one task.
-    with session_conf(docs.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        known = checkpoint(facts.join(prints, keys), "fingerprints")
-    following_prints = known.select(F.col("doc_id").alias("next_id"), F.col("text").alias("next"))
-    return known.join(following_prints, "next_id").select(
+    links = checkpoint(following(docs.select("doc_id", F.floor(F.length("text") / 3).cast("int").alias("third"))), "following")
+    # Both uses of the texts share one shuffle by doc_id, and only the heads that are needed move on to the document before.
+    wanted = links.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("before"), "third")
+    heads = docs.join(wanted, "doc_id").select(F.col("before").alias("doc_id"), "third", F.substr("text", F.lit(1), F.col("third")).alias("head"))
+    edited = F.concat(F.substr("text", F.lit(1), F.length("text") - F.col("third")), "head")
+    pairs = docs.join(heads, "doc_id").select("doc_id", "text", edited.alias("edited"))
+    prints = fingerprints(word_weights(pairs, ["doc_id"], ["text", "edited"]), ["doc_id"], "term", ["text", "edited"])
+    facts = pairs.select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
+    known = checkpoint_words(facts.join(prints, "doc_id"))
+    next_prints = known.select(F.col("doc_id").alias("next_id"), F.col("text").alias("next"))
+    return known.join(links, "doc_id").join(next_prints, "next_id").select(
         "doc_id", "n_chars", "edited_sha256", spell("text").alias("fingerprint"), spell("edited").alias("edited_fingerprint"),
         likeness("text", "edited").alias("near_edited"), likeness("text", "next").alias("near_next"))
 
 
+def checkpoint_words(prints: DataFrame) -> DataFrame:
+    """Store fingerprints made from whole texts.
+
+    A task's words take far more memory than the texts that adaptive execution
+    would join into one task, so every partition stays its own. Looking for
+    common subexpressions makes the long list of bids slower, not faster.
+    """
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.subexpressionElimination.enabled": "false"}
+    with session_conf(prints.sparkSession, settings):
+        return checkpoint(prints, "fingerprints")
+
+
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fingerprint of every document, and how it holds against an edited copy and another document."""
     return edit_likeness(spark.read.parquet(f"{tables_dir}/documents.parquet"))
