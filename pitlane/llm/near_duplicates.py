@@ -26,9 +26,9 @@ WORDS = 5
 SIMILAR_PERCENT = 75
 COLLECTION = 16
 MINIMA = 3
-BLOCK_SHINGLES = 4_000_000
+BLOCK_SHINGLES = 2_000_000
 _CHUNK = 8192
-_KNOWN_WORDS = 500_000
+_KNOWN_WORDS = 150_000
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _rng = np.random.default_rng(11)
