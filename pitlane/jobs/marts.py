@@ -200,7 +200,7 @@ GROUP BY race_year, {by} ORDER BY race_year, avg_points DESC
 """
 
 
-TOP_DRIVER_TREND_SQL = _trend_sql("driver_name", 50, 10)
+TOP_DRIVER_TREND_SQL = f"SELECT * FROM ({_trend_sql('driver_name', 50, 10)}) WHERE driver_name IS NOT NULL"
 TOP_TEAM_TREND_SQL = _trend_sql("team_name", 100, 5)
 
 COMPARE_SEASONS_SQL = RACE_RESULTS_ROWS_SQL + """,

@@ -122,6 +122,48 @@ def insert_missing(target_df: DataFrame, source_df: DataFrame, keys: Sequence[st
     return target_df.unionByName(fresh.select(*target_df.columns))
 
 
+def _same_key(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> Column:
+    return reduce(lambda x, y: x & y, [a[k].eqNullSafe(b[k]) for k in keys])
+
+
+def without_keys(target_df: DataFrame, source_df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The target rows whose key no source row has; a NULL key part matches NULL."""
+    given = source_df.select(*keys).distinct()
+    return target_df.join(given, _same_key(target_df, given, keys), "left_anti")
+
+
+_KEY_OF, _STORED, _LAST = "__delivery_of_null_key", "__stored_copies", "__stored_from"
+
+
+def apply_delivery(target_df: DataFrame, source_df: DataFrame, keys: Sequence[str], delivery: str, order: str = "file_date") -> DataFrame:
+    """The target after one delivery's rows, also if it came before: in whole, corrected, in part or after newer ones.
+
+    ``order`` names the column that holds the delivery of every row. A key
+    stored from an earlier delivery takes the new row in each of its copies; two
+    new rows for it are an error. A key stored from this delivery is replaced as
+    a whole: copies of one row keep their number, different rows are all stored.
+    A key stored from a later delivery stays. A key with a NULL part only matches
+    rows of its own delivery.
+    """
+    columns = target_df.columns
+    of_null = F.when(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys]), F.col(order)).alias(_KEY_OF)
+    stored, rows = target_df.select("*", of_null), source_df.select(*columns, of_null)
+    match = [*keys, _KEY_OF]
+    known = stored.groupBy(*match).agg(F.count(F.lit(1)).cast("int").alias(_STORED), F.max(order).alias(_LAST))
+    key = Window.partitionBy(*match)
+    content = F.xxhash64(*columns)
+    rows = rows.withColumns({"__sent": F.count(F.lit(1)).over(key), "__alike": F.min(content).over(key) == F.max(content).over(key),
+                             "__copy": F.row_number().over(key.orderBy(content))})
+    joined = rows.join(known, _same_key(rows, known, match), "left").select(*(rows[c] for c in rows.columns), _STORED, _LAST)
+    copies = (F.when(F.col(_LAST).isNull(), 1)
+              .when(F.col(_LAST) > delivery, 0)
+              .when((F.col(_LAST) < delivery) & (F.col("__sent") > 1), F.raise_error(F.lit(AMBIGUOUS)).cast("int"))
+              .when(F.col("__alike"), F.when(F.col("__copy") == 1, F.col(_STORED)).otherwise(0))
+              .otherwise(1))
+    taken = joined.select(*columns, _KEY_OF, F.explode(F.array_repeat(F.lit(True), copies)).alias("__taken"))
+    return without_keys(stored, taken, match).select(*columns).unionByName(taken.select(*columns))
+
+
 def update_where(df: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
     """Rewrite columns of the rows where the condition is true; all assignments read the old row."""
     return df.withColumns({c: F.when(condition, v).otherwise(F.col(c)) for c, v in assignments.items()})

@@ -91,7 +91,8 @@ def trend(scored: DataFrame, by: str, min_races: int, k: int) -> DataFrame:
 
 
 def top_driver_trend(scored: DataFrame, k: int = 10, min_races: int = DRIVER_MIN_RACES) -> DataFrame:
-    return trend(scored, "driver_name", min_races, k)
+    """The trend of named drivers; rows without a name keep their place in the ranking but are left out."""
+    return trend(scored, "driver_name", min_races, k).filter("driver_name IS NOT NULL")
 
 
 def top_team_trend(scored: DataFrame, k: int = 5, min_races: int = TEAM_MIN_RACES) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pitlane import context
 from pitlane import datasets as ds
 from pitlane.datasets import RACE_RANGE_COLUMN, Dataset
-from pitlane.operators import quality, snapshots
+from pitlane.operators import merge, quality, snapshots
 from pitlane.plans import shaping
 from pitlane.sinks import tables
 from pitlane.sources import files
@@ -68,20 +68,6 @@ def processed_rows(dataset: Dataset, delivered: DataFrame, data_source: str = ""
     return shaped
 
 
-def load(spark: SparkSession, layer: Layer, dataset: Dataset, rows: DataFrame,
-         touched: list | None = None) -> DataFrame:
-    """Store processed rows of one delivery: replace a dimension, upsert a fact.
-
-    ``touched`` lists the partition values the rows fall into, when the caller knows them.
-    """
-    layer.ensure(spark)
-    name = layer.table(dataset.name)
-    by = [dataset.partition_by] if dataset.partition_by else []
-    if dataset.load == "replace":
-        return tables.save_table(rows, name, partition_by=by, keys=dataset.key)
-    return tables.merge_into_table(rows, name, dataset.key, by=dataset.partition_by, touched=touched)
-
-
 def ingest(spark: SparkSession, raw_root: str, layer: Layer, dataset: Dataset, file_date: str,
            data_source: str = "", now: dt.datetime | None = None, race_time_fallback: bool = False) -> DataFrame:
     """Load one delivery of one dataset from its raw files; returns the processed table.
@@ -96,22 +82,26 @@ def ingest_rows(spark: SparkSession, layer: Layer, dataset: Dataset, delivered:
                 data_source: str = "", now: dt.datetime | None = None, race_time_fallback: bool = False) -> DataFrame:
     """Load one delivery's delivered rows (already read) into the processed table.
 
-    Facts whose key is stored from this delivery or a later one are left as
-    they are. So a delivery can be loaded again, in whole or with late rows
-    only, and the table ends as if all had arrived in order.
+    A delivery can be loaded again: unchanged, which changes only load times,
+    with corrected rows, which replace its old ones, or with late rows alone. What
+    a later delivery stored stays, so the table ends as if all had arrived in order.
     """
     rows = processed_rows(dataset, delivered, data_source, file_date, now, race_time_fallback)
-    if dataset.load == "replace":
-        return load(spark, layer, dataset, rows)
-    name, key = layer.table(dataset.name), list(dataset.key)
+    name, by = layer.table(dataset.name), dataset.partition_by
     layer.ensure(spark)
-    if tables.table_exists(spark, name):
-        stored = spark.table(name).filter(F.col("file_date") >= file_date).select(*key).distinct()
-        rows = rows.join(stored, key, "left_anti").select(*rows.columns)
-    # Facts: stage the delivery once; its partition values drive the merge and the report.
+    known = tables.table_exists(spark, name)
+    if dataset.load == "replace":
+        if known and not spark.table(name).filter(F.col("file_date") > file_date).isEmpty():
+            return spark.table(name)
+        return tables.save_table(rows, name, partition_by=[by] if by else [], keys=dataset.key)
+    # Facts: the delivery is stored once; its partition values drive the load and the report.
     rows = context.checkpoint(rows, f"{dataset.name}-delivery")
-    touched = [r[0] for r in rows.select(dataset.partition_by).distinct().collect()]
-    stored = load(spark, layer, dataset, rows, touched)
+    if known:
+        current, touched = tables.touched_partitions(spark.table(name), rows, by)
+        after = merge.apply_delivery(current, rows, dataset.key, file_date)
+        stored = tables.replace_partitions(after, name, by, touched)
+    else:
+        stored, touched = tables.save_table(rows, name, partition_by=[by], keys=dataset.key), None
     if dataset.name == "results":
         report_duplicates(spark, layer, touched)
     return stored

@@ -76,13 +76,13 @@ def save_table(df: DataFrame, name: str, mode: str = "overwrite", partition_by:
     writer = data.write.format("parquet").mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if managed or mode != "overwrite":
+    if mode != "overwrite":
         (writer if path is None else writer.option("path", path)).saveAsTable(name)
         return spark.table(name)
     table_exists(spark, name)
     waiting = _waiting(name)
     spark.sql(f"DROP TABLE IF EXISTS {waiting}")
-    writer.option("path", path or _new_location(spark, name)).saveAsTable(waiting)
+    (writer if managed else writer.option("path", path or _new_location(spark, name))).saveAsTable(waiting)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"ALTER TABLE {waiting} RENAME TO {name}")
     return spark.table(name)
@@ -135,23 +135,18 @@ def partition_column_last(df: DataFrame, by: Sequence[str]) -> DataFrame:
     return df.select(*[c for c in df.columns if c not in by], *by)
 
 
-def overwrite_partitions(df: DataFrame, name: str, by: Sequence[str], keys: Sequence[str] = (),
-                         small_partitions: bool = False) -> DataFrame:
+def overwrite_partitions(df: DataFrame, name: str, by: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Replace only the partitions present in ``df``; create the table on first use.
 
     The dynamic overwrite mode is a session setting for catalog tables; it is
     set for this write only and the previous value is put back afterwards.
-    ``small_partitions`` says every partition is known to be small (an
-    aggregate such as one row per driver and season), so rows are hashed to
-    their partition's writer without the sampling pass range partitioning needs.
     """
     spark = df.sparkSession
     if not table_exists(spark, name):
         return save_table(df, name, partition_by=by, keys=keys)
     ordered = df.select(*spark.table(name).columns)
-    spread = ordered.repartition(*[F.col(c) for c in by]) if small_partitions else spread_for_write(ordered, by, keys)
     with context.session_conf(spark, _DYNAMIC):
-        spread.write.insertInto(name, overwrite=True)
+        spread_for_write(ordered, by, keys).write.insertInto(name, overwrite=True)
     return spark.table(name)
 
 
@@ -183,81 +178,95 @@ def write_replace_schema(df: DataFrame, path: str, by: Sequence[str] = ()) -> No
     writer.parquet(path)
 
 
+#: Characters that Spark writes as % and two hexadecimal digits in the names of partition folders.
+_ESCAPED = {chr(c) for c in range(32)} | set("\"#%'*/:=?\\\x7f{[]^")
+
+
+def partition_folder(by: str, value: object) -> str:
+    """The folder name of one partition value, as a partitioned write makes it."""
+    if value is None:
+        return f"{by}=__HIVE_DEFAULT_PARTITION__"
+    return f"{by}=" + "".join(f"%{ord(c):02X}" if c in _ESCAPED else c for c in str(value))
+
+
+def switch_partitions(df: DataFrame, name: str, by: str, values: Sequence) -> DataFrame:
+    """Make ``df`` the content of whole partitions of a table, those of the given values; it may read the table.
+
+    The rows are written once, to a new folder, and only then are the
+    partitions pointed at it. If the write is stopped, the table is as it was; if
+    the switch is, each partition holds its old or its new rows, and running the
+    same change again completes it.
+    """
+    spark = df.sparkSession
+    folder = _new_location(spark, name)
+    # Rebalancing gathers each partition's rows in few files and splits large ones, without a sampling pass.
+    df.select(*spark.table(name).columns).hint("rebalance", by).write.partitionBy(by).parquet(folder)
+    for value in values:
+        literal = "null" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+        place = f"PARTITION (`{by}` = {literal})"
+        location = f"'{folder}/{partition_folder(by, value)}'"
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {place} LOCATION {location}")
+        spark.sql(f"ALTER TABLE {name} {place} SET LOCATION {location}")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def merge_into_table(
     df: DataFrame, name: str, keys: Sequence[str], by: str | None = None, path: str | None = None,
     update: dict | None = None, insert: dict | None = None, schema: str | None = None,
-    touched: list | None = None,
 ) -> DataFrame:
     """Create the table from ``df``, or merge ``df`` into it.
 
     Without assignments every source column is taken (upsert); with them,
     ``update`` and ``insert`` map target columns to expressions as in
     :func:`pitlane.operators.merge.merge`. Only the partitions the new rows
-    fall into are read, merged and rewritten; every other partition keeps its
+    fall into are read, merged and written; every other partition keeps its
     files. This is correct because the key determines the partition in every
-    table merged this way. The merged partitions are staged in a fresh folder
-    first, because a table cannot be overwritten from a plan that reads it.
-    A missing table is created from ``df``, or empty with ``schema`` when the
-    target's columns differ from the source's. ``touched`` gives the partition
-    values of an already staged ``df``, saving a pass. One writer at a time.
+    table merged this way. A missing table is created from ``df``, or empty with
+    ``schema`` when the target's columns differ from the source's. One writer at
+    a time.
     """
     spark = df.sparkSession
     if not table_exists(spark, name):
         if schema is None:
             return save_table(df, name, partition_by=[by] if by else [], path=path, keys=keys)
         save_table(spark.createDataFrame([], schema), name, partition_by=[by] if by else [], path=path)
-    if touched is None:
-        df = context.checkpoint(df)
-        current = _touched(spark.table(name), df, by)
-    else:
-        current = spark.table(name).filter(one_of(by, touched)) if by else spark.table(name)
+    df = context.checkpoint(df)
+    current, values = touched_partitions(spark.table(name), df, by)
     if update is None and insert is None:
         merged = mg.upsert_all(current, df.select(*current.columns), keys)
     else:
         merged = mg.merge(current, df, [(k, k) for k in keys], update=update, insert=insert)
-    return _replace_partitions(spark, merged, name, by, path, keys)
+    return replace_partitions(merged, name, by, values, path)
 
 
-def replace_key_groups(df: DataFrame, name: str, keys: Sequence[str], by: str | None = None,
-                       path: str | None = None, small_partitions: bool = False) -> DataFrame:
+def replace_key_groups(df: DataFrame, name: str, keys: Sequence[str], by: str | None = None, path: str | None = None) -> DataFrame:
     """Store ``df`` so that, per key, its rows replace all stored rows; a NULL key part matches NULL.
 
     Used for marts keyed by names: namesakes of one race are several rows of
     one key, and all of them come from the latest load that produced the key.
-    ``small_partitions`` is passed on to :func:`overwrite_partitions`.
     """
     spark = df.sparkSession
     if not table_exists(spark, name):
         return save_table(df, name, partition_by=[by] if by else [], path=path, keys=keys)
     df = context.checkpoint(df)
-    current = _touched(spark.table(name), df, by)
+    current, values = touched_partitions(spark.table(name), df, by)
     incoming = df.select(*current.columns)
-    cond = None
-    for k in keys:
-        c = current[k].eqNullSafe(incoming[k])
-        cond = c if cond is None else cond & c
-    kept = current.join(incoming.select(*keys).distinct(), cond, "left_anti")
-    return _replace_partitions(spark, kept.unionByName(incoming), name, by, path, keys, small_partitions)
+    kept = mg.without_keys(current, incoming, keys)
+    return replace_partitions(kept.unionByName(incoming), name, by, values, path)
 
 
-def _touched(current: DataFrame, df: DataFrame, by: str | None) -> DataFrame:
-    """The stored rows of the partitions the new rows fall into (a short list of partition values)."""
+def touched_partitions(current: DataFrame, df: DataFrame, by: str | None) -> tuple[DataFrame, list]:
+    """The stored rows of the partitions that new rows fall into, and the short list of their values."""
     if by is None:
-        return current
-    touched = [r[0] for r in df.select(by).distinct().collect()]
-    return current.filter(one_of(by, touched))
-
-
-def _replace_partitions(spark: SparkSession, merged: DataFrame, name: str, by: str | None, path: str | None,
-                        keys: Sequence[str], small_partitions: bool = False) -> DataFrame:
-    if by is None and path is None:
-        return save_table(merged, name)
-    staged = _stage(spark, merged)
-    return overwrite_partitions(staged, name, [by], keys, small_partitions) if by else save_table(staged, name, path=path)
+        return current, []
+    values = [r[0] for r in df.select(by).distinct().collect()]
+    return current.filter(one_of(by, values)), values
 
 
-def _stage(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Write rows to a fresh folder and read them back, cutting the plan off from its inputs."""
-    folder = context.fresh_folder(spark, "staging")
-    df.write.parquet(folder)
-    return spark.read.parquet(folder)
+def replace_partitions(rows: DataFrame, name: str, by: str | None, values: Sequence, path: str | None = None) -> DataFrame:
+    """Store rows as the new content of the given partitions, or of the whole table if it has none."""
+    if by is not None:
+        return switch_partitions(rows, name, by, values) if values else rows.sparkSession.table(name)
+    # A table at a given path is written over in place, so its rows are first set aside.
+    return save_table(rows if path is None else context.checkpoint(rows, "staging"), name, path=path)

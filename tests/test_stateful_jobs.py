@@ -51,7 +51,7 @@ def test_overwrite_with_schema_merge(spark, sf001):
 def test_overwrite_replacing_schema(spark, sf001):
     df = storage.overwrite_replacing_schema(spark, sf001)
     assert df.columns == storage.RESULTS_COLUMNS
-    assert "year" not in df.columns
+    assert assert_same_rows(df, storage.OVERWRITE_REPLACING_SCHEMA_ROWS_SQL, sf001, drop=("ingestion_date",)) > 0
 
 
 def test_append_keeps_duplicates(spark, sf001):
