@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitlane import datasets as ds
 from pitlane.functions import columns as fx
-from pitlane.operators.ranking import rank_within
+from pitlane.operators.ranking import rank_in_groups
 from pitlane.plans import shaping
 from pitlane.sources.landed import Landing
 
@@ -27,10 +27,8 @@ def nationality_counts(spark: SparkSession, tables_dir: str, min_count: int = 10
 def drivers_age_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drivers ranked by age within their nationality, youngest first, unknown birth dates last."""
     drivers = current_drivers(spark, tables_dir, ["name", "dob", "nationality"])
-    ranked = drivers.select(
-        "driver_id", "nationality", "name", "dob",
-        rank_within(["nationality"], [F.col("dob").desc_nulls_last()]).alias("age_rank"),
-    )
+    drivers = drivers.select("driver_id", "nationality", "name", "dob")
+    ranked = rank_in_groups(drivers, ["nationality"], [F.col("dob").desc_nulls_last()], F.year("dob"), "age_rank")
     return ranked.orderBy("nationality", "age_rank")
 
 

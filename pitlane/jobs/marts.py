@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitlane import context
 from pitlane.jobs.common import RACE_RESULTS_ROWS_SQL, SCORED_ROWS_SQL, current
 from pitlane.operators import quality
-from pitlane.operators.ranking import rank_within
+from pitlane.operators.ranking import rank_in_groups
 from pitlane.plans import analysis, marts
 from pitlane.sources.landed import Landing
 
@@ -43,6 +43,12 @@ def constructor_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.constructor_standings(race_results_rows(spark, tables_dir))
 
 
+def championship_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Driver standings after every race day, to follow how each title was won."""
+    days = Landing(spark, tables_dir).current("races", ["date"]).select(F.col("raceId").alias("race_id"), F.col("date").alias("race_day"))
+    return marts.championship_progress(race_results_rows(spark, tables_dir).join(days, "race_id"))
+
+
 def calculated_race_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored top-ten finishes, stored as a Parquet table and read back."""
     name = context.fresh_name("calculated_race_results")
@@ -131,7 +137,8 @@ def season_driver_ranks(spark: SparkSession, tables_dir: str, years: tuple[int,
     """Drivers ranked by points within each of the given seasons."""
     rows = race_results_rows(spark, tables_dir).filter(F.col("race_year").isin(list(years)))
     totals = _driver_points(rows, ["race_year", "driver_name"])
-    return totals.withColumn("rank", rank_within(["race_year"], [F.col("total_points").desc_nulls_last()]))
+    points = F.col("total_points")
+    return rank_in_groups(totals, ["race_year"], [points.desc_nulls_last()], F.floor(points / marts.POINTS_APART))
 
 
 def rows_per_season(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,6 +226,19 @@ SELECT l.race_year AS left_race_year, l.driver_name AS left_driver_name, l.team
 FROM l FULL OUTER JOIN r ON l.driver_name = r.driver_name
 """
 
+CHAMPIONSHIP_PROGRESS_SQL = RACE_RESULTS_ROWS_SQL + """,
+dated AS (
+  SELECT r.*, c.date AS race_day FROM race_results r JOIN cur_races c ON c.raceId = r.race_id WHERE c.date IS NOT NULL
+),
+days AS (SELECT DISTINCT race_year, race_day FROM dated)
+SELECT d.race_year, d.race_day, r.driver_name, r.driver_nationality, SUM(r.points)::DOUBLE AS total_points,
+       COUNT(*) FILTER (WHERE r.position = 1) AS wins,
+       CAST(RANK() OVER (PARTITION BY d.race_year, d.race_day ORDER BY SUM(r.points) DESC NULLS LAST,
+                         COUNT(*) FILTER (WHERE r.position = 1) DESC) AS INTEGER) AS rank
+FROM days d JOIN dated r ON r.race_year IS NOT DISTINCT FROM d.race_year AND r.race_day <= d.race_day
+GROUP BY d.race_year, d.race_day, r.driver_name, r.driver_nationality
+"""
+
 SEASONS_IN_DELIVERY_SQL = """
 WITH cur_races AS (
   SELECT * FROM races QUALIFY row_number() OVER (PARTITION BY raceId ORDER BY file_date DESC) = 1

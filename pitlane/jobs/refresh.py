@@ -47,6 +47,17 @@ def refresh_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(drivers).select(*marts.DRIVER_GROUP, "total_points", "wins", "rank")
 
 
+def refresh_driver_team_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standings per driver and team kept current per delivery, replacing whole the seasons each delivery touches."""
+    land = Landing(spark, tables_dir)
+    mart, _ = _table(spark, "race_results")
+    standings, _ = _table(spark, "driver_team_standings")
+    for d in land.file_dates("results"):
+        refresh.refresh_race_results(delivery_inputs(land, d), mart)
+        refresh.refresh_driver_team_standings(spark, mart, d, standings)
+    return spark.table(standings).select(*marts.DRIVER_TEAM_GROUP, "total_points", "wins", "rank")
+
+
 def refresh_calculated_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scored table after upserting every delivery's top-ten finishes in date order."""
     land = Landing(spark, tables_dir)
@@ -87,6 +98,14 @@ SELECT race_id, race_year, race_name, race_date, circuit_location, driver_name,
 FROM latest
 """
 
+REFRESH_DRIVER_TEAM_STANDINGS_SQL = _PER_DELIVERY_SQL + """
+SELECT race_year, driver_name, driver_nationality, team, SUM(points)::DOUBLE AS total_points,
+       COUNT(*) FILTER (WHERE position = 1) AS wins,
+       CAST(RANK() OVER (PARTITION BY race_year ORDER BY SUM(points) DESC NULLS LAST,
+                         COUNT(*) FILTER (WHERE position = 1) DESC) AS INTEGER) AS rank
+FROM latest GROUP BY race_year, driver_name, driver_nationality, team
+"""
+
 REFRESH_CALCULATED_RESULTS_ROWS_SQL = """WITH
 dres AS (
   SELECT * FROM results

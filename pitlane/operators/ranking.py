@@ -1,23 +1,40 @@
 """Ranking with ties (SQL ``rank``): ties share the lowest rank and leave a gap.
 
-Ranks inside a partition (a season, a nationality) are plain window functions.
-A rank over a whole table is different: a window without ``partitionBy`` moves
-every row into one task. :func:`rank_over_all` instead cuts the value range
-into buckets, ranks inside each bucket in parallel and adds the number of rows
-in all better buckets, which is a table with one row per bucket.
+A window moves all rows of a group into one task, and without ``partitionBy``
+the whole table. The ranks here instead cut the value range into buckets, rank
+inside each bucket in parallel and add the number of rows in all better
+buckets, which is a table with one row per bucket.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitlane import context
 
-def rank_within(partition: Sequence[str], orders: Sequence[Column]) -> Column:
-    """``rank()`` over rows sharing the partition columns, in the given order."""
-    return F.rank().over(Window.partitionBy(*partition).orderBy(*orders))
+
+def rank_in_groups(df: DataFrame, groups: Sequence[str], orders: Sequence[Column], coarse: Column, name: str = "rank",
+                   descending: bool = True) -> DataFrame:
+    """Add ``name``: ``rank()`` within rows that share the group columns, without gathering a group in one task.
+
+    ``coarse`` is a rounded form of what is ordered first (points by the
+    dozen, the year of a date), NULL where that is NULL. Rows are ranked within
+    their coarse value, and the sizes of all better ones in the group are added.
+    The rows are stored first, as they are read twice.
+    """
+    parts = [*groups, "_coarse"]
+    tagged = context.checkpoint(df.withColumn("_coarse", coarse), "to-rank")
+    better = F.col("_coarse").desc_nulls_last() if descending else F.col("_coarse").asc_nulls_last()
+    before = Window.partitionBy(*groups).orderBy(better).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = tagged.groupBy(*parts).count().select(
+        *(F.col(c).alias(f"_at_{c}") for c in parts), F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    local = tagged.withColumn("_local", F.rank().over(Window.partitionBy(*parts).orderBy(*orders)))
+    here = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_at_{c}")) for c in parts])
+    return local.join(sizes, here).select(*df.columns, (F.col("_local") + F.col("_before")).cast("int").alias(name))
 
 
 def rank_over_all(df: DataFrame, value: str, name: str, descending: bool = True, buckets: int = 256) -> DataFrame:

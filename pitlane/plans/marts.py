@@ -1,10 +1,10 @@
 """Presentation marts: race results, season standings and scored results.
 
-All functions take processed frames (snake-case columns) and return lazy
-frames. The joins start from the fact table and never carry a hint: the
-dimension sides are small, and Spark's adaptive execution turns a join into a
-broadcast only after measuring the side at run time, falling back to a
-sort-merge join when it is large.
+All functions take processed frames (snake-case columns); only the totals to
+be ranked are computed at once, the rest is lazy. The joins start from the fact
+table and never carry a hint: the dimension sides are small, and Spark's
+adaptive execution turns a join into a broadcast only after measuring the side
+at run time, falling back to a sort-merge join when it is large.
 """
 
 from __future__ import annotations
@@ -12,11 +12,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitlane import context
 from pitlane.functions import columns as fx
-from pitlane.operators.ranking import rank_within
+from pitlane.operators.joins import join_spread
+from pitlane.operators.ranking import rank_in_groups
 
 RACE_RESULTS_COLUMNS = (
     "race_id", "race_year", "race_name", "race_date", "circuit_location", "driver_name", "driver_number",
@@ -24,6 +26,9 @@ RACE_RESULTS_COLUMNS = (
     "created_date",
 )
 
+#: Width of the ranges of points that are ranked apart from one another.
+POINTS_APART = 12
+
 DRIVER_GROUP = ("race_year", "driver_name", "driver_nationality")
 DRIVER_TEAM_GROUP = ("race_year", "driver_name", "driver_nationality", "team")
 TEAM_GROUP = ("race_year", "team")
@@ -54,7 +59,9 @@ def race_results(
         F.col("nationality").alias("driver_nationality"),
     )
     team = constructors.select("constructor_id", F.col("name").alias("team"))
-    joined = facts.join(race, "race_id").join(circuit, "circuit_id").join(driver, "driver_id").join(team, "constructor_id")
+    joined = facts.join(race, "race_id").join(circuit, "circuit_id")
+    # A few drivers start in most races, so their rows are dealt to several tasks.
+    joined = join_spread(joined, driver, "driver_id").join(team, "constructor_id")
     return joined.select(*RACE_RESULTS_COLUMNS[:-1], fx.instant(now).alias("created_date"))
 
 
@@ -64,8 +71,13 @@ def standings(race_results_df: DataFrame, group: Sequence[str]) -> DataFrame:
         F.sum("points").cast("double").alias("total_points"),
         F.count_if(F.col("position") == 1).alias("wins"),
     )
+    return ranked_by_points(totals, ["race_year"])
+
+
+def ranked_by_points(totals: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Add ``rank``: by ``total_points``, then ``wins``, among rows that share the given columns."""
     order = [F.col("total_points").desc_nulls_last(), F.col("wins").desc_nulls_last()]
-    return totals.withColumn("rank", rank_within(["race_year"], order))
+    return rank_in_groups(totals, within, order, F.floor(F.col("total_points") / POINTS_APART))
 
 
 def driver_standings(race_results_df: DataFrame) -> DataFrame:
@@ -83,6 +95,26 @@ def constructor_standings(race_results_df: DataFrame) -> DataFrame:
     return standings(race_results_df, TEAM_GROUP)
 
 
+def championship_progress(race_results_df: DataFrame) -> DataFrame:
+    """Driver standings after every race day (``race_day``) of every season, for all who have raced by then.
+
+    A driver's running totals hold from one of their race days to the next, so
+    they are spread over the season's days in between. Rows without a day are left out.
+    """
+    daily = race_results_df.filter("race_day IS NOT NULL").groupBy(*DRIVER_GROUP, "race_day").agg(
+        F.sum("points").cast("double").alias("points"), F.count_if(F.col("position") == 1).alias("won"))
+    daily = context.checkpoint(daily, "race-days")
+    career = Window.partitionBy(*DRIVER_GROUP).orderBy("race_day")
+    running = daily.select(*DRIVER_GROUP, F.col("race_day").alias("since"), F.lead("race_day").over(career).alias("until"),
+                           F.sum("points").over(career).alias("total_points"), F.sum("won").over(career).alias("wins"))
+    # A season has at most one race day per day of the year.
+    calendar = daily.groupBy(F.col("race_year").alias("season")).agg(F.collect_set("race_day").alias("days"))
+    days = F.filter("days", lambda d: (d >= F.col("since")) & (F.col("until").isNull() | (d < F.col("until"))))
+    spread = running.join(calendar, F.col("race_year").eqNullSafe(F.col("season"))).select(
+        "race_year", F.explode(days).alias("race_day"), "driver_name", "driver_nationality", "total_points", "wins")
+    return ranked_by_points(spread, ["race_year", "race_day"])
+
+
 def calculated_race_results(
     results: DataFrame, drivers: DataFrame, constructors: DataFrame, races: DataFrame, base: int = 11
 ) -> DataFrame:

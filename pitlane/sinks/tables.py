@@ -88,9 +88,14 @@ def save_table(df: DataFrame, name: str, mode: str = "overwrite", partition_by:
     return spark.table(name)
 
 
+def companion(name: str, purpose: str) -> str:
+    """The name of a table that belongs to another one."""
+    return f"{name[:-1]}__{purpose}`" if name.endswith("`") else f"{name}__{purpose}"
+
+
 def _waiting(name: str) -> str:
     """The name of a written table that has yet to take the place of ``name``."""
-    return f"{name[:-1]}__waiting`" if name.endswith("`") else f"{name}__waiting"
+    return companion(name, "waiting")
 
 
 def _new_location(spark: SparkSession, name: str) -> str:
@@ -240,16 +245,18 @@ def merge_into_table(
     return replace_partitions(merged, name, by, values, path)
 
 
-def replace_key_groups(df: DataFrame, name: str, keys: Sequence[str], by: str | None = None, path: str | None = None) -> DataFrame:
-    """Store ``df`` so that, per key, its rows replace all stored rows; a NULL key part matches NULL.
+def replace_key_groups(df: DataFrame, name: str, keys: Sequence[str], by: str | None = None, path: str | None = None,
+                       stored: bool = False) -> DataFrame:
+    """Put ``df`` into a table so that, per key, its rows replace all present rows; a NULL key part matches NULL.
 
     Used for marts keyed by names: namesakes of one race are several rows of
     one key, and all of them come from the latest load that produced the key.
+    ``stored`` says that ``df`` is read from files and need not be stored first.
     """
     spark = df.sparkSession
     if not table_exists(spark, name):
         return save_table(df, name, partition_by=[by] if by else [], path=path, keys=keys)
-    df = context.checkpoint(df)
+    df = df if stored else context.checkpoint(df)
     current, values = touched_partitions(spark.table(name), df, by)
     incoming = df.select(*current.columns)
     kept = mg.without_keys(current, incoming, keys)

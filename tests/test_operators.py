@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pitlane import context
 from pitlane.datasets import RESULTS
 from pitlane.functions import columns as fx
 from pitlane.operators import merge as mg
-from pitlane.operators import ranking, snapshots
+from pitlane.operators import joins, ranking, snapshots
 from pitlane.plans import analysis, ingest, marts
 
 
@@ -229,3 +230,24 @@ def test_rank_over_all_ascending_and_constant_values(spark):
     assert rows(ours, "id", "r") == rows(want, "id", "r")
     same = spark.createDataFrame([(i, 2.5) for i in range(10)], "id INT, v DOUBLE")
     assert {r.r for r in ranking.rank_over_all(same, "v", "r").collect()} == {1}
+
+
+def test_ranks_in_groups_equal_a_plain_window(spark):
+    rows = [(i % 4 if i % 4 else None, None if i % 11 == 0 else float(i * 37 % 60), i % 3) for i in range(400)]
+    df = spark.createDataFrame(rows, "season int, points double, wins int")
+    order = [F.col("points").desc_nulls_last(), F.col("wins").desc_nulls_last()]
+    got = ranking.rank_in_groups(df, ["season"], order, F.floor(F.col("points") / 12)).collect()
+    want = df.withColumn("rank", F.rank().over(Window.partitionBy("season").orderBy(*order))).collect()
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_a_hot_key_is_dealt_to_several_tasks(spark):
+    facts = spark.range(40_000).select(F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id") % 500).alias("driver"), "id")
+    drivers = spark.range(400).select(F.col("id").alias("driver"), F.concat(F.lit("d"), "id").alias("name"))
+    want = {tuple(r) for r in facts.join(drivers, "driver").collect()}
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with context.session_conf(spark, settings):
+        joined = joins.join_spread(facts, drivers, "driver")
+        assert {tuple(r) for r in joined.collect()} == want and joined.count() == len(want)
+        sizes = sorted(r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect())
+    assert len(sizes) == 8 and sizes[-1] <= 2 * sizes[4]

@@ -5,7 +5,10 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import functions as F
 
+from pitlane import context
 from pitlane.jobs import refresh
+from pitlane.plans import refresh as plans
+from pitlane.sinks import tables
 from tests.compare import assert_same_rows, duckdb_rows, normalized
 
 
@@ -21,6 +24,23 @@ def test_refresh_calculated_results(spark, sf001):
     assert_same_rows(values, refresh.REFRESH_CALCULATED_RESULTS_ROWS_SQL, sf001)
 
 
+def test_refresh_driver_team_standings(spark, sf001, odd):
+    for folder in (sf001, odd):
+        assert_same_rows(refresh.refresh_driver_team_standings(spark, folder), refresh.REFRESH_DRIVER_TEAM_STANDINGS_SQL, folder)
+
+
+def test_standings_read_only_the_partitions_of_touched_seasons(spark):
+    rows = spark.createDataFrame([(2020, 0, "1"), (2021, 1000, "1"), (2021, 2000, "2"), (None, None, "1")],
+                                 "race_year int, race_range long, file_date string")
+    mart = f"default.{context.fresh_name('indexed')}"
+    plans.index_seasons(tables.save_table(rows, mart, partition_by=["race_range"]), mart)
+    touched, seasons = plans.rows_of_touched_seasons(spark, mart, "2")
+    assert seasons == [2021] and touched.count() == 2
+    assert "PartitionFilters: [race_range" in touched._jdf.queryExecution().executedPlan().toString()
+    assert len(touched.inputFiles()) == 2
+    assert plans.rows_of_touched_seasons(spark, mart, "1")[0].count() == 4
+
+
 def _standings(rows: pd.DataFrame) -> pd.DataFrame:
     keys = ["race_year", "driver_name", "driver_nationality"]
     g = rows.assign(win=(rows["position"] == 1).astype(int)).groupby(keys, dropna=False)
