@@ -49,8 +49,13 @@ def template(text: Column) -> Column:
     return words(F.regexp_replace(text, r"\b\p{Lu}\p{Ll}+", NAME))
 
 
+def hashed(words: Column) -> Column:
+    """Every word as a number, so that windows, which share their words, need not hash the letters again."""
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
 def windows(of: str, plain: bool, size: int = WINDOW) -> Column:
-    """Place and hash of every run of ``size`` words of a column; those of plain words differ from those of templates."""
+    """Place and hash of every run of ``size`` hashed words of a column; those of plain words differ from those of templates."""
     starts = F.when(F.size(of) >= size, F.sequence(F.lit(0), F.size(of) - size)).otherwise(F.array().cast("array<int>"))
     return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(of, i + 1, size), F.lit(plain)).alias("window")))
 
@@ -66,8 +71,9 @@ def item_windows(benchmark: DataFrame) -> DataFrame:
     items = benchmark.filter("item_id IS NOT NULL").select("item_id", bare("text").alias("text")).filter("text != ''").distinct()
     items = items.select("item_id", words(F.col("text")).alias("item_words"), template(F.col("text")).alias("template"))
     literal = lambda w: ~F.regexp_replace(w, f"[{NUMBER}{NAME}{UNIT}]", "").isin("")
-    telling = F.filter(windows("template", False), lambda w: F.size(F.filter(F.slice("template", w["at"] + 1, WINDOW), literal)) >= LEAST_LITERALS)
-    every = F.coalesce(*(F.when(F.size("item_words") == n, windows("item_words", True, n)) for n in range(1, WINDOW)), windows("item_words", True))
+    items = items.withColumns({"hashed_words": hashed(F.col("item_words")), "hashed_template": hashed(F.col("template"))})
+    telling = F.filter(windows("hashed_template", False), lambda w: F.size(F.filter(F.slice("template", w["at"] + 1, WINDOW), literal)) >= LEAST_LITERALS)
+    every = F.coalesce(*(F.when(F.size("item_words") == n, windows("hashed_words", True, n)) for n in range(1, WINDOW)), windows("hashed_words", True))
     items = items.withColumns({"telling": telling, "every": every})
     items = items.withColumn("counted", F.when(F.size("telling") > 0, F.col("telling.at")).otherwise(F.col("every.at")))
     rows = [items.select("item_id", "item_words", "template", "counted", F.lit(plain).alias("plain"), F.inline(of))
@@ -86,7 +92,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHAR
     known = broadcast_if_small(item_windows(benchmark), "item-windows")
     short = [r[0] for r in known.select(F.size("item_words")).distinct().collect() if r[0] < WINDOW]
     found = docs.select("doc_id", bare(F.col("text")).alias("text"))
-    found = found.select("doc_id", template(F.col("text")).alias("template"), words(F.col("text")).alias("words"))
+    found = found.select("doc_id", hashed(template(F.col("text"))).alias("template"), hashed(words(F.col("text"))).alias("words"))
     found = found.select("doc_id", F.inline(F.concat(
         windows("template", False), *(windows("words", True, n) for n in (WINDOW, *short)))))
     found = found.join(known.select("window", "item_id", "item_at", "plain"), "window")
