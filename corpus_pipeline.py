@@ -14,6 +14,8 @@ from pitlane.llm import decontamination, language, near_duplicates, packing, sur
 from pitlane.llm.sizes import broadcast_if_small
 
 LEAST_LANGUAGE_SCORE = 0.5
+#: Shorter benchmark items, such as "Yes", stand in texts that never saw the benchmark.
+LEAST_LEAKED_WORDS = 4
 
 
 def without(docs: DataFrame, ids: DataFrame, purpose: str) -> DataFrame:
@@ -43,8 +45,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that contain an item of the benchmark table."""
-    return without(docs, decontamination.leaks(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet")), "leaks")
+    """Drop documents that contain an item of the benchmark table, unless the item is too short to tell."""
+    found = decontamination.leaks(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return without(docs, found.filter(F.col("item_size") >= LEAST_LEAKED_WORDS), "leaks")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -21,8 +21,8 @@ LEAST_SHARE = 0.3
 #: So many words in a row are a leak, whatever their share of the item; letters that count as words count half.
 LONG_RUN = 13
 
-#: A letter of a script that puts no spaces between words.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: A letter of a script that puts no spaces between words. The first of them is at 0E00; other letters need no look at their script.
+UNSPACED = r"[\x{E00}-\x{10FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]]"
 
 NUMBER, NAME, UNIT = "#", "@", "~"
 #: Words that count as a unit after a number.
@@ -57,7 +57,8 @@ def hashed(words: Column) -> Column:
 def windows(of: str, plain: bool, size: int = WINDOW) -> Column:
     """Place and hash of every run of ``size`` hashed words of a column; those of plain words differ from those of templates."""
     starts = F.when(F.size(of) >= size, F.sequence(F.lit(0), F.size(of) - size)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(of, i + 1, size), F.lit(plain)).alias("window")))
+    run = lambda i: F.xxhash64(*(F.get(of, i + k) for k in range(size)), F.lit(plain))
+    return F.transform(starts, lambda i: F.struct(i.alias("at"), run(i).alias("window")))
 
 
 def item_windows(benchmark: DataFrame) -> DataFrame:
@@ -87,6 +88,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHAR
     ``share`` is the part of the item's windows found with agreeing fillers,
     ``exact`` says whether all fillers are the item's own. Null texts and
     rows without an id match nothing. Documents that repeat an id count as one.
+    ``item_size`` is the item's number of words: an item of one or two words is
+    found in every text that has them.
     """
     docs = docs.filter("doc_id IS NOT NULL").select("doc_id", "text")
     known = broadcast_if_small(item_windows(benchmark), "item-windows")
@@ -117,7 +120,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHAR
     share = F.size(F.array_intersect(F.flatten(F.collect_list("starts")), F.first("counted"))) / F.size(F.first("counted"))
     return (checked.groupBy("doc_id", "item_id")
             .agg(share.alias("share"), F.bool_and(exact).alias("exact"), F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots"),
-                 F.bool_or(long).alias("long"))
+                 F.bool_or(long).alias("long"), F.first(F.size("item_words")).alias("item_size"))
             .filter((F.col("share") >= least_share) | F.col("long")).drop("long"))
 
 
