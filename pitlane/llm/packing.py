@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -33,6 +34,9 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _RANK_BITS = 44
+#: The split pattern runs out of stack on white space about ten times as long.
+_LONG_SPACE = 100_000
+_SPACE = re.compile(r"\s+")
 
 
 def _byte_letters() -> dict[str, int]:
@@ -47,12 +51,17 @@ def load_encoder(tokenizer_json: str):
 
     The vocabulary is handed to ``tiktoken``, which gives the ids of
     ``tokenizers`` at several times its speed. It merges by id, so files whose
-    merges are not listed in the order of their ids are refused. Strings of
-    special tokens are ordinary text.
+    merges are not listed in the order of their ids are refused. A special
+    token's string in a text becomes that token. The rare texts with very long
+    white space go to ``tokenizers`` itself.
     """
     import tiktoken
+    from tokenizers import Tokenizer
 
-    model = json.loads(tokenizer_json)["model"]
+    parsed = json.loads(tokenizer_json)
+    model, added = parsed["model"], parsed.get("added_tokens") or []
+    if any(token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip")):
+        raise ValueError("special tokens that depend on the text around them are not supported")
     letters = _byte_letters()
     ranks, vocabulary = {}, model["vocab"]
     merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
@@ -61,8 +70,15 @@ def load_encoder(tokenizer_json: str):
     for token, i in vocabulary.items():
         if i <= merged[-1]:
             ranks[bytes(letters[c] for c in token)] = i
-    encoding = tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: encoding.encode_to_numpy(text, disallowed_special=())
+    encoding = tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=ranks,
+                                 special_tokens={token["content"]: token["id"] for token in added})
+
+    def encode(text: str) -> np.ndarray:
+        if len(text) > _LONG_SPACE and any(m.end() - m.start() > _LONG_SPACE for m in _SPACE.finditer(text)):
+            return np.array(Tokenizer.from_str(tokenizer_json).encode(text, add_special_tokens=False).ids, np.uint32)
+        return encoding.encode_to_numpy(text, allowed_special="all")
+
+    return encode
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS,

@@ -18,7 +18,6 @@ TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
 with open(TOKENIZER, encoding="utf-8") as file:
     ENCODE = packing.load_encoder(file.read())
 REFERENCE = Tokenizer.from_file(TOKENIZER)
-REFERENCE.encode_special_tokens = True
 
 
 @settings(max_examples=150, deadline=None)
@@ -27,6 +26,12 @@ def test_ids_equal_those_of_tokenizers(text):
     assert ENCODE(text).tolist() == REFERENCE.encode(text, add_special_tokens=False).ids
 
 
+def test_special_tokens_and_very_long_white_space():
+    texts = ["a <|endoftext|> b", "<|endoftext|>", "end  <|endoftext|>", "x" + " " * 2_000_000 + "y", "\n " * 60_000, " " * 100_001 + "<|endoftext|>z"]
+    for text in texts:
+        assert ENCODE(text).tolist() == REFERENCE.encode(text, add_special_tokens=False).ids
+
+
 def one_by_one(lengths: list[int], capacity: int) -> Counter:
     """How full best fit decreasing leaves its sequences, placing piece after piece."""
     left: list[int] = []
