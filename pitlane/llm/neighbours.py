@@ -3,7 +3,8 @@
 Vectors of length one are hashed by the cells their random projections fall
 into. A query looks into its own bucket of every table and into those next to
 it, in the order in which they are likely to hold a near vector. Everything
-found there is ranked by its exact cosine.
+found there is ranked by its exact cosine. The few queries that find too few
+vectors this way are compared with all of them, block by block.
 """
 
 from __future__ import annotations
@@ -102,9 +103,25 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS) ->
     entries = _hashed(index.select("id", "vector"), False)
     sizes = entries.groupBy("table", "bucket").agg(F.ceil(F.count("*") / CHUNK_VECTORS).cast("int").alias("chunks"))
     sizes = checkpoint(sizes, "buckets")
+    best = checkpoint(_search(entries, _hashed(searched, True), sizes, index, searched, count), "found")
+
+    short = searched.join(best.groupBy("first").count().filter(F.col("count") > count), F.col("id") == F.col("first"), "left_anti")
+    short = checkpoint(short, "short-queries")
+    if not short.isEmpty():
+        whole = [F.lit(0).alias("table"), F.lit(0).cast("long").alias("bucket")]
+        blocks = index.select(*whole).groupBy("table", "bucket").agg(F.ceil(F.count("*") / CHUNK_VECTORS).cast("int").alias("chunks"))
+        more = _search(index.select(*whole, "id"), short.select(*whole, "id"), blocks, index, short, count)
+        best = best.join(short.select(F.col("id").alias("first")), "first", "left_anti").unionByName(more)
+    ranked = asked.select(F.col("id").alias("query_id"), "first").join(best, "first").filter("query_id != vec_id")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("place"))
+    return ranked.withColumn("rank", rank).filter(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
+
+
+def _search(entries: DataFrame, looks: DataFrame, sizes: DataFrame, index: DataFrame, searched: DataFrame, count: int) -> DataFrame:
+    """The best ``count`` + 1 vectors of the buckets that each query looks into: first (the query), vec_id, score and place."""
     chunk = F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int")
     held = entries.join(sizes, ["table", "bucket"]).withColumn("chunk", chunk).join(index.select("id", "vector"), "id")
-    looked = _hashed(searched, True).join(sizes, ["table", "bucket"]).withColumn(
+    looked = looks.join(sizes, ["table", "bucket"]).withColumn(
         "chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).join(searched, "id")
     columns = ["table", "bucket", "chunk", "query", "id", "vector"]
     rows = held.withColumn("query", F.lit(0)).select(columns).unionByName(looked.withColumn("query", F.lit(1)).select(columns))
@@ -131,10 +148,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS) ->
     dealt = rows.repartition("table", "bucket", "chunk").sortWithinPartitions("table", "bucket", "chunk", "query")
     found = dealt.mapInArrow(search, "first long, vec_id long, score double").distinct()
     best = found.withColumn("place", F.row_number().over(Window.partitionBy("first").orderBy(F.desc("score"), "vec_id")))
-    best = best.filter(F.col("place") <= count + 1)
-    ranked = asked.select(F.col("id").alias("query_id"), "first").join(best, "first").filter("query_id != vec_id")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("place"))
-    return ranked.withColumn("rank", rank).filter(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
+    return best.filter(F.col("place") <= count + 1)
 
 
 def _best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, count: int) -> Iterator[pa.RecordBatch]:

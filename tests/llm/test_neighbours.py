@@ -46,3 +46,16 @@ def test_equal_vectors_odd_rows_and_chunks(spark, monkeypatch):
     for q in (1, 2, 4, 5, 7, 8):
         assert got[q] == exact(rows, q) == [i for i in (1, 2, 4, 5, 7, 8) if i != q]
     assert neighbours.nearest(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_small_tables_give_all_candidates(spark):
+    rng = np.random.default_rng(4)
+    for n in (1, 2, 4, 6, 20):
+        rows = {i: rng.standard_normal(8).tolist() for i in range(n)}
+        table = spark.createDataFrame([*rows.items()], "vec_id long, embedding array<double>")
+        got: dict = {}
+        for r in neighbours.nearest(table, table).orderBy("query_id", "rank").collect():
+            got.setdefault(r["query_id"], []).append(r["vec_id"])
+        assert {q: len(v) for q, v in got.items()} == {q: min(5, n - 1) for q in rows if n > 1}
+        if n <= 6:
+            assert all(v == exact(rows, q) for q, v in got.items())
