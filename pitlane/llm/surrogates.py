@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import secrets
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -24,18 +25,21 @@ from pyspark.sql import functions as F
 
 from pitlane.llm.given_names import GIVEN_NAMES
 
-KEY = "replace this key by a secret of your own"
 ROUNDS = 8
 
 RESULT_SCHEMA = "text string, entities array<struct<start: int, kind: string, surrogate: string>>"
 
 #: Characters are replaced within their class; all others stay.
 CLASSES = ("0123456789", "aeiou", "AEIOU", "bcdfghjklmnpqrstvwxyz", "BCDFGHJKLMNPQRSTVWXYZ", "аеиоуыэюя", "АЕИОУЫЭЮЯ",
-           "бвгджзклмнпрстфхцчшщ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ", "αεηιουω", "ΑΕΗΙΟΥΩ", "βγδζθκλμνξπρστφχψ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ")
+           "бвгджзклмнпрстфхцчшщ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ", "αεηιουω", "ΑΕΗΙΟΥΩ", "βγδζθκλμνξπρστφχψ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ",
+           "àáâãäåæèéêëìíîïòóôõöøœùúûüýÿ", "ÀÁÂÃÄÅÆÈÉÊËÌÍÎÏÒÓÔÕÖØŒÙÚÛÜÝŸ", "çćčďðłñńňřśšßťþźżž", "ÇĆČĎÐŁÑŃŇŘŚŠẞŤÞŹŻŽ",
+           "אבגדהוזחטיכלמנסעפצקרשת", "ابتثجحخدذرزسشصضطظعغفقكلمنهوي",
+           *("".join(map(chr, range(first, last + 1))) for first, last in (
+               (0x3042, 0x3093), (0x30A2, 0x30F3), (0x4E00, 0x9FA5), (0xAC00, 0xD7A3))))  # Hiragana, Katakana, Han, Hangul
 #: Titles that a surname follows.
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora", "Sr", "Sra")
 
-_CLASS_OF = {c: letters for letters in CLASSES for c in letters}
+_CLASS_OF = {c: (kind, i) for kind, letters in enumerate(CLASSES) for i, c in enumerate(letters)}
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _KINDS = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in {
     "email": r"[\w.+%-]{1,64}@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}",
@@ -66,15 +70,21 @@ def permute(key: bytes, tweak: str, digits: list[int], sizes: list[int]) -> list
     """Another list of digits, each below its size: a keyed permutation of all such lists.
 
     Both halves are numbers; in turn, each is moved on by a hash of the other.
+    One step on from there, the same moves are taken back. This leads through
+    all lists in one circle, so none stays as it is unless it is the only one.
     """
     middle = (len(digits) + 1) // 2
     halves, moduli = [0, 0], [1, 1]
     for i, (digit, size) in enumerate(zip(digits, sizes)):
         half = i >= middle
         halves[half], moduli[half] = halves[half] * size + digit, moduli[half] * size
-    for r in range(ROUNDS):
-        own = r % 2
-        halves[own] = (halves[own] + _number(key, tweak, r, halves[1 - own], moduli)) % moduli[own]
+    for way in (1, -1):
+        for r in range(ROUNDS)[::way]:
+            own = r % 2
+            halves[own] = (halves[own] + way * _number(key, tweak, r, halves[1 - own], moduli)) % moduli[own]
+        if way == 1:
+            halves[0] = (halves[0] + 1) % moduli[0]
+            halves[1] = (halves[1] + (halves[0] == 0)) % moduli[1]
     out = []
     for i in reversed(range(len(digits))):
         half = i >= middle
@@ -87,12 +97,12 @@ def alike(key: bytes, kind: str, entity: str) -> str:
     """A surrogate of the same format; different entities of a format have different ones."""
     fixed = _FIXED[kind].search(entity) if kind in _FIXED else None
     free = [i for i, c in enumerate(entity) if c in _CLASS_OF and not (fixed and fixed.start() <= i < fixed.end())]
-    shape = "".join(str(CLASSES.index(_CLASS_OF[c])) + "," if c in _CLASS_OF else c for c in entity)
-    sizes, new = [len(_CLASS_OF[entity[i]]) for i in free], list(entity)
+    shape = "".join(f"{_CLASS_OF[c][0]}," if c in _CLASS_OF else c for c in entity)
+    sizes, new = [len(CLASSES[_CLASS_OF[entity[i]][0]]) for i in free], list(entity)
     tweak = f"{kind} {shape} {fixed[0] if fixed else ''}"
-    digits = permute(key, tweak, [_CLASS_OF[entity[i]].index(entity[i]) for i in free], sizes)
+    digits = permute(key, tweak, [_CLASS_OF[entity[i]][1] for i in free], sizes)
     for i, digit in zip(free, digits):
-        new[i] = _CLASS_OF[entity[i]][digit]
+        new[i] = CLASSES[_CLASS_OF[entity[i]][0]][digit]
     return "".join(new)
 
 
@@ -143,13 +153,16 @@ def replacer(key: str, groups: tuple[tuple[str, ...], ...] = GIVEN_NAMES) -> Cal
     return replace
 
 
-def pseudonymise(docs: DataFrame, key: str = KEY, names: DataFrame | None = None) -> DataFrame:
+def pseudonymise(docs: DataFrame, key: str | None = None, names: DataFrame | None = None) -> DataFrame:
     """``docs`` with surrogates in ``text``, and the column ``entities`` (start, kind, surrogate).
 
     Null and empty texts stay as they are. All other columns are kept, but a
     column named ``entities`` is replaced. ``names`` has the given names to
-    look for (name, gender, script), in place of ``GIVEN_NAMES``.
+    look for (name, gender, script), in place of ``GIVEN_NAMES``. The same
+    ``key`` gives the same surrogates in every run; without one, a random key is
+    drawn and forgotten, so nobody can undo the replacement.
     """
+    key = key or secrets.token_hex(32)
     groups = GIVEN_NAMES
     if names is not None:
         rows = names.filter("name IS NOT NULL").groupBy("gender", "script").agg(F.sort_array(F.collect_set("name")).alias("names"))
