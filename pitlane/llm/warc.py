@@ -21,6 +21,8 @@ from pitlane.context import checkpoint, fresh_folder
 LEAST_REVISIT_BYTES = 0
 ROWS_PER_FILE = 2_000
 CAPTURED_AT = "1970-01-01T00:00:00Z"
+#: What a revisit record says of its relation to the response: the payloads have one digest.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 RECORD_SCHEMA = ("record_id string, concurrent_to string, type string, uri string, refers_to string, payload_digest string, "
                  "payload_bytes long, content binary")
@@ -64,7 +66,8 @@ def write_captures(pages: DataFrame, folder: str, least_revisit_bytes: int = LEA
     answer = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                       F.octet_length("html").cast("string"), F.lit(_END))
     response = _record("response", number, F.concat(answer, F.col("html")), uri, digest)
-    revisit = _record("revisit", number, answer, uri, digest, header("WARC-Refers-To", link("response", F.col("first"))))
+    revisit = _record("revisit", number, answer, uri, digest, header("WARC-Refers-To", link("response", F.col("first"))),
+                      F.lit(f"WARC-Profile: {SAME_PAYLOAD}\r\n"))
     kept = F.when(revisits, "revisit").otherwise("response")
     concurrent = header("WARC-Concurrent-To", F.concat(F.lit("<urn:capture:"), kept, F.lit(":"), number, F.lit(">")))
     request = _record("request", number, F.lit("GET / HTTP/1.1" + _END), uri, concurrent)
