@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pitlane import context
 from pitlane import datasets as ds
 from pitlane.jobs.storage import delivered_rows
-from pitlane.operators import merge as mg
 from pitlane.operators.history import ChangeTable
 from pitlane.sources.landed import Landing
 
@@ -39,7 +38,7 @@ def driver_history(spark: SparkSession, tables_dir: str, file_dates: tuple[str,
                                midnight(dates[0]))
     for d in dates:
         snapshot = drivers.filter(F.col("file_date") == d).select(*TRACKED)
-        table.commit(mg.upsert_all(table.state(), snapshot, KEYS), "MERGE", midnight(d))
+        table.change(snapshot, "MERGE", midnight(d))
     return table
 
 
@@ -71,9 +70,10 @@ def restore_deleted(spark: SparkSession, tables_dir: str, restore_from: int = 3)
     """
     table = driver_history(spark, tables_dir)
     now = dt.datetime.now(UTC)
-    table.commit(mg.delete_where(table.state(), F.col("dob").isNull()), "DELETE", now)
-    restored = mg.insert_missing(table.state(), table.state(restore_from), KEYS)
-    table.commit(restored, "MERGE", now)
+    undated = table.state().filter(F.col("dob").isNull())
+    table.change(undated.limit(0), "DELETE", now, deleted=undated)
+    missing = table.state(restore_from).join(table.state(), KEYS, "left_anti")
+    table.change(missing.select(*TRACKED), "MERGE", now)
     return table.state()
 
 

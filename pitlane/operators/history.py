@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitlane import context
+from pitlane.operators import merge as mg
 from pitlane.operators.snapshots import first_per_key
 
 META = ("_version", "_committed_at", "_operation", "_change")
@@ -108,7 +109,7 @@ class ChangeTable:
             F.lit(_utc(at)).cast("timestamp").alias("_committed_at"),
             F.lit("CONVERT").alias("_operation"), F.lit("insert").alias("_change"),
         )
-        tagged.write.parquet(table.changes_path)
+        tagged.sortWithinPartitions(*keys).write.parquet(table.changes_path)
         table._log(0, at, "CONVERT", None)
         return table
 
@@ -126,7 +127,10 @@ class ChangeTable:
         return self._bounds()[0]
 
     def commit(self, new_state: DataFrame, operation: str, at: dt.datetime) -> int:
-        """Record the writes that turn the current state into ``new_state`` as the next version."""
+        """Record the writes that turn the current state into ``new_state`` as the next version.
+
+        Both states are compared whole; :meth:`change` is for few changed rows.
+        """
         version = self.latest_version() + 1
         before = self.state()
         staged = _materialize(self.spark, new_state)
@@ -135,6 +139,32 @@ class ChangeTable:
         self._log(version, at, operation, None)
         return version
 
+    def change(self, rows: DataFrame, operation: str, at: dt.datetime, deleted: DataFrame | None = None) -> int:
+        """Upsert ``rows`` and delete the keys of ``deleted`` as the next version.
+
+        Only the stored changes of these keys are read: the range of the first
+        key column is pushed down to the files, which are sorted by key, and
+        the exact keys are joined. Nothing but the changes is written. A key
+        in both tables is deleted.
+        """
+        version = self.latest_version() + 1
+        rows = _materialize(self.spark, rows)
+        touched = rows.select(*self.keys)
+        if deleted is not None:
+            deleted = _materialize(self.spark, deleted.select(*self.keys).distinct())
+            touched = touched.unionByName(deleted)
+        first = self.keys[0]
+        low, high = touched.agg(F.min(first), F.max(first)).first()
+        stored = self.changes().filter(F.col(first).between(F.lit(low), F.lit(high))).join(touched.distinct(), self.keys, "left_semi")
+        before = state_from_changes(stored.select(*self.changes().columns), self.keys)
+        after = mg.upsert_all(before, rows.select(*before.columns), self.keys)
+        if deleted is not None:
+            after = mg.without_keys(after, deleted, self.keys)
+        record_changes(before, after, self.keys, version, at, operation) \
+            .sortWithinPartitions(*self.keys).write.mode("append").parquet(self.changes_path)
+        self._log(version, at, operation, None)
+        return version
+
     def state(self, version: int | None = None) -> DataFrame:
         """The table at a version (the latest by default)."""
         latest, cutoff = self._bounds()

@@ -76,3 +76,19 @@ def test_adopted_table_starts_with_its_rows(spark, sf0001):
     FROM drivers WHERE file_date = '2021-04-18'"""
     changes = history.adopt_parquet(spark, sf0001)
     assert assert_same_rows(changes, sql, sf0001, drop=("data_source", "file_date", "ingestion_date", "_committed_at")) > 0
+
+
+def test_changing_few_rows_equals_committing_the_whole_state(spark, tmp_path):
+    from pitlane.operators import merge as mg
+
+    t0 = dt.datetime(2021, 1, 1, tzinfo=UTC)
+    whole, few = (ChangeTable.adopt(spark, _twenty_drivers(spark, range(1, 21)), str(tmp_path / name), ["driverId"], t0) for name in ("a", "b"))
+    rows, gone = _twenty_drivers(spark, [3, 4, 25], True), _twenty_drivers(spark, [4, 7, 30])
+    whole.commit(mg.without_keys(mg.upsert_all(whole.state(), rows, ["driverId"]), gone, ["driverId"]), "MERGE", t0)
+    few.change(rows, "MERGE", t0, deleted=gone)
+    for read in (ChangeTable.changes, ChangeTable.state, ChangeTable.history):
+        a, b = read(whole), read(few)
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    assert few.changes().filter("_version = 1").count() == 4
+    few.change(rows.limit(0), "MERGE", t0)
+    assert few.state().count() == 19 and few.latest_version() == 2
