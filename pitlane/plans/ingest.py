@@ -21,7 +21,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitlane import context
@@ -146,27 +146,22 @@ def duplicate_race_drivers(processed_results: DataFrame) -> DataFrame:
 def replay_upserts(rows: DataFrame, key: Sequence[str], order: str = "file_date") -> DataFrame:
     """The rows that upserting each delivery in ``order`` would leave, computed in one pass.
 
-    For each key: the rows of the latest delivery holding it, repeated as many
+    For each key: the row of the latest delivery holding it, repeated as many
     times as the key's first delivery held it (those copies were all
     inserted, and each later match replaces every copy). A later delivery
-    holding the key twice would make that upsert ambiguous, so it raises.
+    holding the key twice would make that upsert ambiguous, so it raises. All
+    windows share one shuffle by key and one sort.
     """
-    cols = rows.columns
-    per_delivery = rows.groupBy(*key, order).agg(
-        F.count(F.lit(1)).alias("_copies"), F.max(F.struct(*[F.col(c) for c in cols])).alias("_row")
-    )
-    per_key = per_delivery.groupBy(*key).agg(
-        F.max_by("_row", order).alias("_row"),
-        F.min_by("_copies", order).alias("_first_copies"),
-        F.count_if(F.col("_copies") > 1).alias("_repeated"),
-    )
-    ambiguous = F.col("_repeated") - F.when(F.col("_first_copies") > 1, 1).otherwise(0) > 0
-    checked = per_key.withColumn(
-        "_row",
-        F.when(ambiguous, F.raise_error(F.lit("a delivery holds two rows for a stored key"))).otherwise(F.col("_row")),
-    )
-    return checked.select(F.explode(F.array_repeat(F.col("_row"), F.col("_first_copies").cast("int"))).alias("_r")) \
-        .select("_r.*")
+    whole = Window.partitionBy(*key).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    same = Window.partitionBy(*key, order)
+    first, last = F.first(order).over(whole), F.last(order).over(whole)
+    placed = rows.withColumns({"_first": first, "_last": last, "_copies": F.count(F.lit(1)).over(same)})
+    placed = placed.withColumn("_first_copies", F.first("_copies").over(whole))
+    ambiguous = (F.col(order) > F.col("_first")) & (F.col("_copies") > 1)
+    error = F.raise_error(F.lit("a delivery holds two rows for a stored key")).cast("boolean")
+    left = placed.filter(F.when(ambiguous, error).otherwise(F.col(order) == F.col("_last")))
+    times = F.when(F.col("_last") > F.col("_first"), F.col("_first_copies")).otherwise(1).cast("int")
+    return left.withColumn("_copy", F.explode(F.sequence(F.lit(1), times))).select(*rows.columns)
 
 
 def backfill_rows(dataset: Dataset, delivered: DataFrame, data_source: str = "",
