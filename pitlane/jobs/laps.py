@@ -36,6 +36,23 @@ def pit_stop_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def season_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each driver's mean gap to the fastest pace of a race, over the races of a season.
+
+    A pace is the median of a driver's undisturbed laps: not the first lap, and
+    neither a lap with a pit stop nor the one after it. Every race weighs the same.
+    """
+    land, key = Landing(spark, tables_dir), ["raceId", "driverId"]
+    laps = land.current_laps(["milliseconds"]).filter("lap > 1 AND milliseconds > 0")
+    stops = land.current_stops(["lap"]).select(*key, F.explode(F.array("lap", F.col("lap") + 1)).alias("lap"))
+    paces = laps.join(stops, [*key, "lap"], "left_anti").groupBy(*key).agg(
+        F.count(F.lit(1)).alias("laps"), F.median("milliseconds").alias("pace"))
+    gap = F.col("pace") / F.min("pace").over(Window.partitionBy("raceId")) - 1
+    races = land.current("races", ["year"]).filter("year IS NOT NULL").select("raceId", F.col("year").alias("race_year"))
+    return paces.withColumn("gap", gap).join(races, "raceId").groupBy("race_year", F.col("driverId").alias("driver_id")).agg(
+        F.count(F.lit(1)).alias("races"), F.sum("laps").alias("laps"), F.avg("gap").alias("mean_gap"))
+
+
 def lap_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile lap time per circuit over all seasons.
 
@@ -107,3 +124,24 @@ WITH dedup AS (
 SELECT r.year AS race_year, COUNT(DISTINCT cur.driverId) AS drivers FROM cur JOIN r ON cur.raceId = r.raceId
 GROUP BY r.year
 """
+
+SEASON_PACE_SQL = """WITH
+l AS (
+  SELECT * FROM lap_times QUALIFY row_number() OVER (PARTITION BY raceId, driverId, lap ORDER BY file_date DESC) = 1
+),
+s AS (
+  SELECT * FROM pit_stops QUALIFY row_number() OVER (PARTITION BY raceId, driverId, stop ORDER BY file_date DESC) = 1
+),
+r AS (SELECT * FROM races QUALIFY row_number() OVER (PARTITION BY raceId ORDER BY file_date DESC) = 1),
+p AS (
+  SELECT raceId, driverId, COUNT(*) AS laps, median(milliseconds) AS pace FROM l
+  WHERE lap > 1 AND milliseconds > 0 AND NOT EXISTS (
+    SELECT 1 FROM s WHERE s.raceId = l.raceId AND s.driverId = l.driverId AND s.lap IN (l.lap, l.lap - 1))
+  GROUP BY ALL
+),
+best AS (SELECT raceId, MIN(pace) AS pace FROM p GROUP BY raceId)
+SELECT r.year AS race_year, p.driverId AS driver_id, COUNT(*) AS races, CAST(SUM(p.laps) AS BIGINT) AS laps,
+       AVG(p.pace / best.pace - 1) AS mean_gap
+FROM p JOIN best USING (raceId) JOIN r USING (raceId) WHERE r.year IS NOT NULL
+GROUP BY ALL
+"""

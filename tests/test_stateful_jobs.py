@@ -83,3 +83,13 @@ def test_race_results_for_year(spark, sf001):
 
 def test_shared_view_across_sessions(spark, sf001):
     assert_same_rows(views.shared_view_across_sessions(spark, sf001), views.SHARED_VIEW_ACROSS_SESSIONS_SQL, sf001)
+
+
+def test_season_totals_before_and_after_their_replacement(spark, sf0001):
+    first = "(SELECT * FROM {} WHERE file_date <= '2021-03-21')"
+    sql = storage.STORED_SEASON_TOTALS_SQL
+    for table in ("results", "races"):
+        sql = sql.replace(f"SELECT * FROM {table}", f"SELECT * FROM {first.format(table)}")
+    assert assert_same_rows(storage.stored_season_totals(spark, sf0001, until="2021-03-21"), sql, sf0001) > 0
+    before, after = (storage.stored_season_totals(spark, sf0001, until=d) for d in ("2021-03-21", None))
+    assert not after.exceptAll(before).isEmpty()
