@@ -44,8 +44,10 @@ def season_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     land, key = Landing(spark, tables_dir), ["raceId", "driverId"]
     laps = land.current_laps(["milliseconds"]).filter("lap > 1 AND milliseconds > 0")
-    stops = land.current_stops(["lap"]).select(*key, F.explode(F.array("lap", F.col("lap") + 1)).alias("lap"))
-    paces = laps.join(stops, [*key, "lap"], "left_anti").groupBy(*key).agg(
+    # A driver's few stops in a race come as one row, so laps stay where they are from here to the median.
+    stops = land.current_stops(["lap"]).groupBy(*key).agg(F.collect_set("lap").alias("stops"))
+    disturbed = F.array_contains("stops", F.col("lap")) | F.array_contains("stops", F.col("lap") - 1)
+    paces = laps.join(stops, key, "left").filter(~F.coalesce(disturbed, F.lit(False))).groupBy(*key).agg(
         F.count(F.lit(1)).alias("laps"), F.median("milliseconds").alias("pace"))
     gap = F.col("pace") / F.min("pace").over(Window.partitionBy("raceId")) - 1
     races = land.current("races", ["year"]).filter("year IS NOT NULL").select("raceId", F.col("year").alias("race_year"))
