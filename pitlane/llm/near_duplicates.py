@@ -19,15 +19,15 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.context import checkpoint, session_conf
+from pitlane.context import checkpoint
 from pitlane.llm.components import connected_components
+from pitlane.llm.sizes import small_batches
 
 WORDS = 5
 SIMILAR_PERCENT = 75
 COLLECTION = 16
 MINIMA = 3
 BLOCK_SHINGLES = 2_000_000
-TEXTS_PER_BATCH = 1000
 _CHUNK = 8192
 _KNOWN_WORDS = 150_000
 
@@ -183,8 +183,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     count as one document with several texts. Rows without a doc_id can't be
     linked to: they have no component and are kept.
     """
-    # Whole texts go to Python and back in small batches, as executors hold several of them at a time.
-    with session_conf(docs.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(TEXTS_PER_BATCH)}):
+    with small_batches(docs.sparkSession):
         return _grouped(docs)
 
 

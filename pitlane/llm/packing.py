@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitlane.context import checkpoint
+from pitlane.llm.sizes import small_batches
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
@@ -225,7 +226,9 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Tokenise and pack all documents; the tokenizer folder defaults to ``TOKENIZER_DIR``."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return pack(checkpoint(tokenised_pieces(docs, os.path.join(folder, TOKENIZER_FILE), capacity), "pieces"), capacity)
+    with small_batches(docs.sparkSession):
+        pieces = checkpoint(tokenised_pieces(docs, os.path.join(folder, TOKENIZER_FILE), capacity), "pieces")
+    return pack(pieces, capacity)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

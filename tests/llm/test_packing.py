@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -93,3 +94,17 @@ def test_documents_are_packed_whole_and_without_gaps(spark):
 
 def test_no_documents(spark):
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_texts_are_tokenised_in_small_batches(spark, monkeypatch):
+    def batch_sizes(docs, *_):
+        def sizes(batches):
+            for i, batch in enumerate(batches):
+                yield pa.RecordBatch.from_pydict({"doc_id": [0], "piece": [i], "length": [batch.num_rows]},
+                                                 pa.schema({"doc_id": pa.int64(), "piece": pa.int32(), "length": pa.int64()}))
+        return docs.mapInArrow(sizes, "doc_id long, piece int, length long")
+    monkeypatch.setattr(packing, "tokenised_pieces", batch_sizes)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    got = packing.pack_documents(spark.range(0, 2000, 1, 1).selectExpr("id AS doc_id", "'' AS text"))
+    assert sorted(r["length"] for r in got.collect()) == [1000, 1000]
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
