@@ -234,16 +234,33 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
     common = F.col("n") > COMMON_ANCHORS
     shared = checkpoint(shared.groupBy(key).agg(F.collect_set(F.when(~common, F.col("at"))).alias("places"),
                                                 F.collect_set(F.when(common, F.col("at"))).alias("common")), "shared-anchors")
-    concerned = rest.join(broadcast_if_small(shared.select(key), "concerned"), key, "left_semi").join(shared, key)
-    around = lambda places: concerned.filter(F.size(places) > 0).select(*key, "text", places).mapInArrow(_surroundings, _SUFFIXES)
+
+    def around(places: str, few: bool = False) -> DataFrame:
+        """The surroundings of one kind of anchors; only texts that have any are moved, and none for few anchors."""
+        wanted = shared.filter(F.size(places) > 0).select(*key, places)
+        if few:
+            concerned = rest.join(F.broadcast(wanted), key)
+        else:
+            concerned = rest.join(broadcast_if_small(wanted.select(key), "concerned"), key, "left_semi").join(wanted, key)
+        return concerned.select(*key, "text", places).mapInArrow(_surroundings, _SUFFIXES)
+
     suffixes, runs = around("places"), copies
-    if not shared.filter(F.size("common") > 0).isEmpty():
-        groups, found = tell_apart(around("common"))
+    if in_common := shared.agg(F.sum(F.size("common"))).first()[0]:
+        groups, found = tell_apart(around("common", few=in_common <= BROADCAST_RUNS))
         suffixes, runs = suffixes.unionByName(groups), runs.unionByName(found)
     dealt = suffixes.repartition("gram").sortWithinPartitions("gram", *key, "at")
     return dealt.mapInArrow(_repeated, "doc long, tie long, begin long, end long").unionByName(runs)
 
 
+def joined(runs: DataFrame) -> DataFrame:
+    """The runs (doc, tie, begin, end) of each text, with those that overlap or touch made one."""
+    in_text = Window.partitionBy("doc", "tie").orderBy("begin", "end")
+    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    apart = runs.withColumn("apart", F.coalesce(F.col("begin") > reached, F.lit(True)).cast("long"))
+    numbered = apart.withColumn("run", F.sum("apart").over(in_text.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy("doc", "tie", "run").agg(F.min("begin").alias("begin"), F.max("end").alias("end")).drop("run")
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """Per row: doc_id, n_bytes, n_removed, n_spans, kept_sha256 and kept_text.
 
@@ -255,8 +272,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("tie"),
                         F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc"))
-    runs = checkpoint(repeated_runs(texts.select("doc", "tie", "text")), "runs")
-    by_text = runs.groupBy("doc", "tie").agg(F.collect_set(F.struct("begin", "end")).alias("runs"))
+    found = checkpoint(repeated_runs(texts.select("doc", "tie", "text")), "runs")
+    runs = checkpoint(joined(found), "joined-runs")
+    by_text = runs.groupBy("doc", "tie").agg(F.collect_list(F.struct("begin", "end")).alias("runs"))
     if runs.count() <= BROADCAST_RUNS:
         by_text = F.broadcast(by_text)
     return texts.join(by_text, ["doc", "tie"], "left").select("doc_id", "text", "runs").mapInArrow(_cut, RESULT_SCHEMA)

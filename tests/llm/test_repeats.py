@@ -58,6 +58,23 @@ def test_rows_without_or_with_repeated_ids(spark):
     assert repeats.without_repeats(docs.limit(0)).count() == 0
 
 
+def test_common_lines_in_many_texts(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "COMMON_ANCHORS", 4)
+    monkeypatch.setattr(repeats, "BROADCAST_RUNS", 0)
+    rng = random.Random(5)
+    line, other = "".join(rng.choices("xyz ", k=120)), lambda: "".join(rng.choices("abcdefgh ", k=80))
+    texts = {i: other() + line + other() for i in range(12)}
+    got = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"])
+           for r in repeats.without_repeats(spark.createDataFrame([*texts.items()], "doc_id long, text string")).collect()}
+    assert got == brute(texts)
+
+
+def test_runs_that_overlap_or_touch_are_one(spark):
+    rows = [(1, 0, 0, 300), (1, 0, 50, 150), (1, 0, 300, 400), (1, 0, 401, 501), (1, 0, 401, 501), (1, 7, 20, 120), (2, 0, 100, 200)]
+    runs = spark.createDataFrame(rows, "doc long, tie long, begin long, end long")
+    assert sorted(map(tuple, repeats.joined(runs).collect())) == [(1, 0, 0, 400), (1, 0, 401, 501), (1, 7, 20, 120), (2, 0, 100, 200)]
+
+
 def test_no_task_compares_all_strings_of_a_common_line(spark, monkeypatch):
     monkeypatch.setattr(repeats, "COMMON_ANCHORS", 20)
     largest, compare = [], type(spark.range(0)).sortWithinPartitions
