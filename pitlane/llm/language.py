@@ -148,7 +148,9 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def language(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score", "ambiguous"])
 
-    return docs.withColumn("language", language(F.col("text").cast("string")))
+    # Else a filter on the language would be moved below it with a second prediction of its own, in Python workers of its own.
+    once = language.asNondeterministic()
+    return docs.withColumn("language", once(F.col("text").cast("string")))
 
 
 def held_out(doc_id: str = "doc_id", folds: int = HELD_OUT_FOLDS, fold: int = 0):

@@ -34,6 +34,13 @@ def test_odd_rows(spark):
     assert all(0 <= r["score"] <= 1 for r in out.values())
 
 
+def test_a_filter_on_the_language_predicts_once(spark):
+    docs = spark.createDataFrame([(1, "the race is on", "en"), (2, "le tour est fini", "fr")], "doc_id long, text string, lang string")
+    found = language.identify(docs, language.train(docs)).filter("language.score >= 0.5").select("doc_id", "language.lang_pred")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted(map(tuple, found.collect())) == [(1, "en"), (2, "fr")]
+
+
 def test_nothing_to_learn_from(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     model = language.train(none)
